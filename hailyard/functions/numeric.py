@@ -16,33 +16,39 @@ from pyspark.sql import types as T
 # Significant decimal digits kept from a double before rounding.
 DOUBLE_DIGITS = 15
 
-# Working type for a double on its way to a stored decimal: 18 integer and
-# 18 fractional digits. Doubles beyond 1e18 in magnitude become NULL here,
-# which the not-null and domain checks then report.
-_WORK = T.DecimalType(36, 18)
-
-
 def nan_to_null(c: Column) -> Column:
     """NaN becomes NULL; every other value, NULL included, is kept."""
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
+# Largest magnitude a rounded double may have; beyond it the result is NULL,
+# which the not-null and domain checks then report.
+MAX_MAGNITUDE = 1e12
+
+
 def round_double(x: Column, scale: int) -> Column:
     """Round a double to `scale` places after first keeping 15 significant digits.
 
-    A double within half a unit of the 15th significant digit of a rounding
-    tie is treated as the tie, and ties go away from zero. This is done by
-    nudging the exact decimal value away from zero by half a unit of the
-    15th digit before a half-up round. Returns decimal(38, scale).
+    The double is first reduced to its 15-digit mantissa m (an integer below
+    10**15, so exact in a long), which removes binary noise such as
+    0.034999999999999996 -> 0.035; m is then rounded half away from zero to
+    `scale` places with integer arithmetic. Only the final value is turned
+    into a decimal, so the whole rounding runs in codegen'd double and long
+    arithmetic. Returns decimal(18, scale).
     """
-    d = x.try_cast(_WORK)
     mag = F.abs(x)
     exponent = F.floor(F.log10(mag))
-    nudge = F.when(mag > 0, (F.pow(F.lit(10.0), exponent - DOUBLE_DIGITS) * 5).try_cast(_WORK)).otherwise(
-        F.lit(0).cast(_WORK)
+    mantissa = F.floor(mag * F.pow(F.lit(10.0), F.lit(DOUBLE_DIGITS - 1) - exponent) + 0.5)
+    extra = F.lit(DOUBLE_DIGITS - 1 - scale) - exponent
+    shifted = F.when(extra <= 0, mantissa * F.pow(F.lit(10.0), -extra)).otherwise(
+        F.floor((mantissa + F.pow(F.lit(10.0), extra) / 2) / F.pow(F.lit(10.0), extra))
     )
-    nudged = F.when(d < 0, d - nudge).otherwise(d + nudge)
-    return F.round(nudged, scale).cast(T.DecimalType(38, scale))
+    units = (
+        F.when(mag == 0, F.lit(0.0))
+        .when(extra > DOUBLE_DIGITS + 1, F.lit(0.0))
+        .when(mag < MAX_MAGNITUDE, shifted)
+    )
+    return (F.signum(x) * units / 10**scale).try_cast(T.DecimalType(18, scale))
 
 
 def percent(part: Column, whole: Column, scale: int = 2) -> Column:
@@ -70,14 +76,26 @@ def micros_between(later: Column, earlier: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", earlier, later)
 
 
+def _half_away_ratio(numer: Column, denom: int, limit: float) -> Column:
+    """numer / denom rounded half away from zero, for integral numer with |numer| below `limit`.
+
+    Computed in doubles, which is exact here: numbers stay below 2**53 and a
+    non-integral quotient is at least 1/denom away from an integer.
+    """
+    mag = F.abs(numer).cast("double")
+    return F.when(mag < limit, F.signum(numer) * F.floor((mag + denom / 2) / denom))
+
+
 def minutes_from_micros(micros: Column, scale: int = 2) -> Column:
-    """Microseconds as minutes, rounded half away from zero (exact, no doubles)."""
-    return F.round(micros.cast(T.DecimalType(20, 0)) / F.lit(60_000_000).cast(T.DecimalType(9, 0)), scale)
+    """Microseconds as minutes, rounded half away from zero; decimal(18, scale)."""
+    unit = 60_000_000 // 10**scale
+    return (_half_away_ratio(micros, unit, 2.0**52) / 10**scale).try_cast(T.DecimalType(18, scale))
 
 
 def minutes_from_seconds(seconds: Column, scale: int = 2) -> Column:
-    """Seconds as minutes, rounded half away from zero (exact, no doubles)."""
-    return F.round(seconds.cast(T.DecimalType(20, 0)) / F.lit(60).cast(T.DecimalType(2, 0)), scale)
+    """Seconds as minutes, rounded half away from zero; decimal(18, scale)."""
+    hundredths = _half_away_ratio(seconds * 10**scale, 60, 2.0**52)
+    return (hundredths / 10**scale).try_cast(T.DecimalType(18, scale))
 
 
 def duck_round_double(expr: str, scale: int) -> str:

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hailyard.functions.flags import yes_flag
 from hailyard.functions.numeric import micros_between, minutes_from_micros, minutes_from_seconds, round_double
@@ -110,7 +109,7 @@ def total_fare() -> Column:
 def clean_columns() -> list[Column]:
     """The clean-table columns, except trip_id, in wide types.
 
-    Zone ids stay int, seconds stay bigint and decimals have 38 digits, so
+    Zone ids stay int, seconds stay bigint and decimals have 18 digits, so
     out-of-range values survive until the domain checks report them; the
     stored table narrows them with `narrow_clean`.
     """
@@ -131,8 +130,8 @@ def clean_columns() -> list[Column]:
         F.col("DOLocationID").alias("do_location_id"),
         round_double(F.col("trip_miles"), 3).alias("trip_miles"),
         F.col("trip_time").alias("trip_time_seconds"),
-        minutes_from_seconds(F.col("trip_time"), 2).cast(T.DecimalType(38, 2)).alias("trip_duration_minutes"),
-        wait.cast(T.DecimalType(38, 2)).alias("wait_time_minutes"),
+        minutes_from_seconds(F.col("trip_time"), 2).alias("trip_duration_minutes"),
+        wait.alias("wait_time_minutes"),
         *amounts,
         total_fare().alias("total_fare"),
         *[yes_flag(F.col(c)).alias(c) for c in FLAG_COLUMNS],
@@ -144,6 +143,37 @@ def clean_rows(staged: DataFrame) -> DataFrame:
     return staged.where(passes_clean()).select(*clean_columns())
 
 
+def clean_projection(kept: DataFrame) -> DataFrame:
+    """The clean columns of already-kept rows, carrying trip_id through when present."""
+    extra = [F.col("trip_id")] if "trip_id" in kept.columns else []
+    return kept.select(*clean_columns(), *extra)
+
+
+def raw_domain_errors(kept: DataFrame) -> dict[str, int]:
+    """Kept staged rows whose rounded values would not fit the clean table's types.
+
+    Tested on the raw doubles and integers, so the check costs one cheap
+    aggregation and no rounding.
+    """
+    money_limit = 100_000_000 - 0.005
+    checks = {
+        "pu_location_id": ~F.col("PULocationID").between(-32768, 32767),
+        "do_location_id": ~F.col("DOLocationID").between(-32768, 32767),
+        "trip_time_seconds": ~F.col("trip_time").between(-(2**31), 2**31 - 1),
+        "trip_miles": F.abs(F.col("trip_miles")) >= 10_000_000 - 0.0005,
+        "wait_time_minutes": F.abs(_wait_micros()) >= 6_000_000_000_000_000 - 300_000,
+    }
+    for c in AMOUNT_COLUMNS:
+        checks[c] = F.abs(F.col(c)) >= money_limit
+    fare = None
+    for part in TOTAL_FARE_PARTS:
+        term = F.coalesce(F.col(part), F.lit(0.0))
+        fare = term if fare is None else fare + term
+    checks["total_fare"] = F.abs(fare) >= money_limit
+    row = kept.agg(*[F.count_if(F.coalesce(v, F.lit(False))).alias(k) for k, v in checks.items()]).first()
+    return {k: int(v) for k, v in row.asDict().items() if v}
+
+
 def with_row_ids(df: DataFrame, name: str = "trip_id") -> DataFrame:
     """Append a unique id running 1..N, without shuffling the rows.
 

@@ -109,6 +109,12 @@ def land_trips(trips: DataFrame, wh: Warehouse, run_id: int, overwrite: bool = F
 
     The counts are observed on the write itself, so the source is scanned once.
     """
+    parallelism = trips.sparkSession.sparkContext.defaultParallelism
+    if trips.rdd.getNumPartitions() < parallelism:
+        # A source with fewer splits than cores (one large row group, say) is
+        # spread first; the counts are observed after the spread, in the
+        # writing stage, so each row is counted exactly once.
+        trips = trips.repartition(parallelism)
     obs = Observation(f"ingest_run_{run_id}")
     outcome = F.coalesce(reject_reason(), F.lit(LOADED))
     tagged = trips.select(*RAW_TRIP_COLUMNS, outcome.alias("outcome")).observe(

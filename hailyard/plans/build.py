@@ -20,7 +20,7 @@ from hailyard.operators import star as star_ops
 from hailyard.operators.ingest import ingest_trips, read_staging
 from hailyard.schemas import CLEAN_FIELDS, FACT_FIELDS
 from hailyard.sources.runlog import RunLog, conform_run_log
-from hailyard.sources.warehouse import Warehouse, replace_table, write_clustered
+from hailyard.sources.warehouse import Warehouse, replace_table
 from hailyard.sources.zones import read_zone_lookup
 
 STAR_TABLES = ["dim_date", "dim_time", "dim_zone", "dim_provider", "fact_trip"]
@@ -37,31 +37,24 @@ def load_zones(spark: SparkSession, zone_source: str, wh: Warehouse) -> DataFram
     return spark.read.parquet(wh.dim_zone)
 
 
-def _clean_domain_errors(wide: DataFrame) -> dict[str, int]:
-    """Values of a wide clean frame that its stored types cannot hold."""
-    checks = {
-        "pu_location_id": ~F.col("pu_location_id").between(-32768, 32767),
-        "do_location_id": ~F.col("do_location_id").between(-32768, 32767),
-        "trip_time_seconds": ~F.col("trip_time_seconds").between(-(2**31), 2**31 - 1),
-        "trip_miles": F.abs(F.col("trip_miles")) >= quality.MILES_LIMIT,
-    }
-    for c in quality.FACT_TWO_PLACE:
-        checks[c] = F.abs(F.col(c)) >= quality.TWO_PLACE_LIMIT
-    row = wide.agg(*[F.count_if(F.coalesce(v, F.lit(False))).alias(k) for k, v in checks.items()]).first()
-    return {k: int(v) for k, v in row.asDict().items() if v}
-
-
 def clean_trips(spark: SparkSession, wh: Warehouse, num_partitions: int | None = None) -> DataFrame:
     """Replace the clean table from committed staging, laid out by pickup time.
 
-    Fails before writing when a value does not fit its stored type.
+    Kept rows are numbered straight off the staging scan, range-partitioned
+    on (pickup_datetime, trip_id) and only then typed and rounded, so the
+    range-sampling pass reads just the scan and the rounding runs once, in
+    the reduce tasks. Fails before writing when a value does not fit its
+    stored type.
     """
-    wide = clean_ops.clean_rows(read_staging(spark, wh))
-    errors = _clean_domain_errors(wide)
+    kept = read_staging(spark, wh).where(clean_ops.passes_clean())
+    errors = clean_ops.raw_domain_errors(kept)
     if errors:
         raise star_ops.StarBuildError(f"clean values exceed their stored types: {errors}")
-    numbered = clean_ops.narrow_clean(clean_ops.with_row_ids(wide))
-    write_clustered(numbered, wh.clean, ["pickup_datetime", "trip_id"], num_partitions=num_partitions)
+    order = [F.col("pickup_datetime"), F.col("trip_id")]
+    numbered = clean_ops.with_row_ids(kept)
+    ranged = numbered.repartitionByRange(num_partitions, *order) if num_partitions else numbered.repartitionByRange(*order)
+    clean = clean_ops.narrow_clean(clean_ops.clean_projection(ranged)).sortWithinPartitions(*order)
+    replace_table(clean, wh.clean)
     return read_clean(spark, wh)
 
 
