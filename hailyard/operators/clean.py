@@ -13,6 +13,9 @@ shuffle of the trips.
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -174,15 +177,30 @@ def raw_domain_errors(kept: DataFrame) -> dict[str, int]:
     return {k: int(v) for k, v in row.asDict().items() if v}
 
 
+def _has_shuffle(df: DataFrame) -> bool:
+    """Whether the physical plan of `df` reads a shuffle, whose partitions a recomputation may fill differently."""
+    view = f"row_id_input_{uuid.uuid4().hex}"
+    df.createOrReplaceTempView(view)
+    try:
+        plan = df.sparkSession.sql(f"EXPLAIN SELECT * FROM {view}").first()[0]
+    finally:
+        df.sparkSession.catalog.dropTempView(view)
+    return re.search(r"\bExchange\b", plan) is not None
+
+
 def with_row_ids(df: DataFrame, name: str = "trip_id") -> DataFrame:
     """Append a unique id running 1..N, without shuffling the rows.
 
     Each row's id is the number of rows in the input partitions before its own
     plus its position within its partition. Only one row per input partition
-    (its size) is aggregated and broadcast. `df` must come from a
-    deterministic scan (such as a Parquet table) through row-wise operations,
-    so a recomputed partition yields the same rows in the same order.
+    (its size) is aggregated and broadcast. Both passes must see the same rows
+    in the same partitions, which a file scan followed by row-wise operations
+    guarantees, also when a lost task is recomputed. An input that reads a
+    shuffle is first checkpointed to the cluster's checkpoint folder to make it
+    so.
     """
+    if _has_shuffle(df):
+        df = df.checkpoint()
     tagged = df.select(
         "*",
         F.spark_partition_id().alias("_part"),
