@@ -17,8 +17,13 @@ from hailyard.schemas import RAW_DOUBLE_COLUMNS, RAW_TRIP_COLUMNS, TOTAL_FARE_PA
 _RAW = ", ".join(RAW_TRIP_COLUMNS)
 
 
+def _is_nan(c: str) -> str:
+    """NaN test by text form: this DuckDB build answers isnan() on Parquet doubles inconsistently."""
+    return f"(lower(CAST({c} AS VARCHAR)) IN ('nan', '-nan'))"
+
+
 def _nan_null(c: str) -> str:
-    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+    return f"CASE WHEN {_is_nan(c)} THEN NULL ELSE {c} END"
 
 
 def _read(table: str) -> str:
@@ -28,12 +33,14 @@ def _read(table: str) -> str:
 
 _INGEST_OK = (
     "pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL "
-    "AND trip_miles IS NOT NULL AND trip_miles >= 0 AND trip_time IS NOT NULL AND trip_time >= 0"
+    f"AND trip_miles IS NOT NULL AND NOT {_is_nan('trip_miles')} AND trip_miles >= 0 "
+    "AND trip_time IS NOT NULL AND trip_time >= 0"
 )
 _WAIT_US = "(epoch_us(pickup_datetime) - epoch_us(request_datetime))"
 _CLEAN_OK = (
     "PULocationID IS NOT NULL AND DOLocationID IS NOT NULL AND base_passenger_fare IS NOT NULL "
-    f"AND driver_pay IS NOT NULL AND dropoff_datetime >= pickup_datetime "
+    f"AND NOT {_is_nan('base_passenger_fare')} AND driver_pay IS NOT NULL AND NOT {_is_nan('driver_pay')} "
+    "AND dropoff_datetime >= pickup_datetime "
     f"AND (request_datetime IS NULL OR {_WAIT_US} <= 7200000000)"
 )
 
@@ -143,19 +150,24 @@ INGEST_LATE_DELIVERY_DUCKDB = (
     f"SELECT {_RAW} FROM {_staged('trip_records')} UNION ALL SELECT {_RAW} FROM {_staged('trip_records_late')}"
 )
 
-INGEST_REJECTS_DUCKDB = (
-    f"SELECT {_RAW}, CASE WHEN pickup_datetime IS NULL THEN 'missing_pickup' "
+_REJECT_REASON = (
+    "CASE WHEN pickup_datetime IS NULL THEN 'missing_pickup' "
     "WHEN dropoff_datetime IS NULL THEN 'missing_dropoff' "
-    "WHEN trip_miles IS NULL OR trip_miles < 0 THEN 'bad_miles' ELSE 'bad_seconds' END AS reject_reason "
-    f"FROM {_read('trip_records')} WHERE NOT coalesce({_INGEST_OK}, false)"
+    f"WHEN trip_miles IS NULL OR {_is_nan('trip_miles')} OR trip_miles < 0 THEN 'bad_miles' "
+    "WHEN trip_time IS NULL OR trip_time < 0 THEN 'bad_seconds' END"
+)
+
+INGEST_REJECTS_DUCKDB = (
+    "SELECT " + ", ".join(f"{_nan_null(c)} AS {c}" if c in RAW_DOUBLE_COLUMNS else c for c in RAW_TRIP_COLUMNS)
+    + f", {_REJECT_REASON} AS reject_reason FROM trip_records WHERE {_REJECT_REASON} IS NOT NULL"
 )
 
 CLEAN_REJECTION_COUNTS_DUCKDB = (
     "WITH s AS " + _staged("trip_records") + ", c AS (SELECT "
     "count(*) FILTER (WHERE PULocationID IS NULL) AS missing_pu_zone, "
     "count(*) FILTER (WHERE DOLocationID IS NULL) AS missing_do_zone, "
-    "count(*) FILTER (WHERE base_passenger_fare IS NULL) AS missing_base_fare, "
-    "count(*) FILTER (WHERE driver_pay IS NULL) AS missing_driver_pay, "
+    f"count(*) FILTER (WHERE base_passenger_fare IS NULL OR {_is_nan('base_passenger_fare')}) AS missing_base_fare, "
+    f"count(*) FILTER (WHERE driver_pay IS NULL OR {_is_nan('driver_pay')}) AS missing_driver_pay, "
     "count(*) FILTER (WHERE dropoff_datetime < pickup_datetime) AS dropoff_before_pickup, "
     f"count(*) FILTER (WHERE request_datetime IS NOT NULL AND {_WAIT_US} > 7200000000) AS wait_over_two_hours FROM s) "
     "SELECT rule, CAST(failing_rows AS BIGINT) AS failing_rows FROM c UNPIVOT (failing_rows FOR rule IN "
@@ -177,7 +189,7 @@ _PROFILE_TYPES = {
 PROFILE_SOURCE_DUCKDB = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, '{_PROFILE_TYPES.get(c, 'double')}' AS data_type, "
     f"CAST(count(*) AS BIGINT) AS row_count, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count, "
-    + (f"CAST(count(*) FILTER (WHERE isnan({c})) AS BIGINT)" if c in RAW_DOUBLE_COLUMNS else "CAST(0 AS BIGINT)")
+    + (f"CAST(count(*) FILTER (WHERE {_is_nan(c)}) AS BIGINT)" if c in RAW_DOUBLE_COLUMNS else "CAST(0 AS BIGINT)")
     + " AS nan_count FROM trip_records"
     for c in RAW_TRIP_COLUMNS
 )

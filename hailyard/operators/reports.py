@@ -10,7 +10,8 @@ Every report aggregates the fact on its foreign keys first (a partial
 aggregate per task, then a small shuffle) and only then joins the few
 resulting rows to the dimensions; re-grouping by names re-adds counts and
 sums, never averages. Means are exact decimal sums over counts, rounded once
-half away from zero, and every sum is cast to a modest precision before the
+half away from zero (the mean speed alone is taken in doubles, see
+TRIP_EFFICIENCY_SQL), and every sum is cast to a modest precision before the
 division so that Spark keeps at least 14 decimal places in the quotient.
 """
 
@@ -107,11 +108,14 @@ ORDER BY t.hour
 """
 
 # A trip is implausibly fast at 100 mph or more: miles / seconds * 3600 >= 100,
-# which is exactly miles * 36 >= seconds.
+# which is exactly miles * 36 >= seconds, so the count is exact. Per-trip
+# speeds are averaged in doubles: their error (about 1e-12 mph) only matters
+# for a mean within 1e-9 of a half-cent tie, and it avoids a wide-decimal
+# division per trip, which costs several times the whole report.
 TRIP_EFFICIENCY_SQL = f"""
 WITH moving AS (
   SELECT time_id, trip_miles, trip_time_seconds, trip_duration_minutes,
-         trip_miles * 3600 / trip_time_seconds AS speed
+         CAST(trip_miles AS DOUBLE) * 3600 / trip_time_seconds AS speed
   FROM {{fact}}
   WHERE trip_time_seconds > 0 AND trip_miles > 0
 ), per_hour AS (
