@@ -12,8 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailyard.llm import decontamination, near_duplicates, packing, secret_scan, toxicity
-from hailyard.llm.common import is_held_out
+from hailyard.llm import decontamination, language_id, near_duplicates, packing, secret_scan, toxicity, url_filter, vector_search, warc_bundles
+from hailyard.llm.common import is_held_out, written
+
+# Rules of the url filter: host and path, and the verdict for what they fit.
+URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -73,3 +76,29 @@ def packed_sequences(spark: SparkSession, source_dir: str, tokenizer_dir: str |
     """
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack(packing.token_pieces(_table(spark, source_dir, "documents"), file, 2048), packing.Capacity(tokens=2048))
+
+
+def judged_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Judge every page's url by the longest fitting rule; urls that no rule lists are allowed."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return url_filter.judged_urls(_table(spark, source_dir, "pages").select("page_id", "url"), rules).select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all pages into seekable WARC bundles and return the records read back from them."""
+    return warc_bundles.bundle_records(written(warc_bundles.page_bundles(_table(spark, source_dir, "pages")), "warc"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predict every document's language, learning from those that aren't held out."""
+    docs = _table(spark, source_dir, "documents")
+    held_out = is_held_out(F.col("doc_id"), 4)
+    found = language_id.predicted_languages(docs, language_id.learn_profiles(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every 20th vector, the 20 others with the highest inner product in steps of 1/64."""
+    steps = F.transform("embedding", lambda x: F.when(~F.isnan(x) & (F.abs(x) < float("inf")), F.floor(64 * x.cast("double"))))
+    vectors = _table(spark, source_dir, "embeddings").select("vec_id", steps.alias("vector"))
+    return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), 20)
