@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailyard.llm import decontamination, language_id, near_duplicates, packing, secret_scan, toxicity, url_filter, vector_search, warc_bundles
+from hailyard.llm import decontamination, language_id, language_model, near_duplicates, packing, secret_scan, toxicity, url_filter, vector_search, warc_bundles
 from hailyard.llm.common import is_held_out, written
 
 # Rules of the url filter: host and path, and the verdict for what they fit.
@@ -102,3 +102,14 @@ def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     steps = F.transform("embedding", lambda x: F.when(~F.isnan(x) & (F.abs(x) < float("inf")), F.floor(64 * x.cast("double"))))
     vectors = _table(spark, source_dir, "embeddings").select("vec_id", steps.alias("vector"))
     return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def document_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document with a language model learned from those that aren't held out."""
+    docs = _table(spark, source_dir, "documents")
+    held_out = is_held_out(F.col("doc_id"), 7)
+    model = language_model.learn_language_model(docs.where(~held_out))
+    scores = language_model.document_likelihoods(docs, model)
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
