@@ -70,7 +70,8 @@ def parse_record(record: bytes) -> dict:
 class BundleWriter:
     """Collects records into frames and frames into one bundle."""
 
-    def __init__(self):
+    def __init__(self, frame_bytes: int = FRAME_BYTES):
+        self.frame_bytes = frame_bytes
         self.compressor = zstandard.ZstdCompressor(level=3)
         self.frames, self.sizes, self.entries, self.open, self.length = [], [], [], [], 0
 
@@ -78,7 +79,7 @@ class BundleWriter:
         self.entries.append({"record_id": record_id, "frame": len(self.frames), "offset": self.length, "length": len(record)})
         self.open.append(record)
         self.length += len(record)
-        if self.length >= FRAME_BYTES:
+        if self.length >= self.frame_bytes:
             self._close_frame()
 
     def _close_frame(self) -> None:
@@ -115,7 +116,7 @@ def read_record(bundle: bytes, entry: dict) -> bytes:
     return zstandard.ZstdDecompressor().decompress(bundle[begin:end])[entry["offset"] : entry["offset"] + entry["length"]]
 
 
-def page_bundles(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
+def page_bundles(pages: DataFrame, date: str = "1970-01-01T00:00:00Z", frame_bytes: int = FRAME_BYTES) -> DataFrame:
     """Write pages (page_id, url, html) as WARC records into bundles of some MB: (content, records).
 
     Of pages with equal payloads of REVISIT_BYTES or more, that with the smallest
@@ -134,13 +135,13 @@ def page_bundles(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> DataFr
             content, entries = bundle.finish()
             return pa.RecordBatch.from_arrays([pa.array([content], pa.binary()), pa.array([entries], pa.list_(_ENTRY))], ["content", "records"])
 
-        bundle = BundleWriter()
+        bundle = BundleWriter(frame_bytes)
         for batch in batches:
             for page, url, payload, size, digest, refers in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 bundle.add(f"{_ID}{'' if page is None else page}", warc_record(page, url, payload or b"", size, digest, refers, date))
                 if bundle.packed() >= BUNDLE_BYTES:
                     yield row(bundle)
-                    bundle = BundleWriter()
+                    bundle = BundleWriter(frame_bytes)
         if bundle.entries:
             yield row(bundle)
 
