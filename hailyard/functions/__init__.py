@@ -3,29 +3,23 @@
 from hailyard.functions.calendar import date_attributes, date_key, day_name, day_of_week, month_name
 from hailyard.functions.flags import yes_flag
 from hailyard.functions.numeric import (
-    as_decimal,
-    exact_mean,
     micros_between,
     minutes_from_micros,
     minutes_from_seconds,
     nan_to_null,
-    percent,
     round_double,
 )
 
 __all__ = [
-    "as_decimal",
     "date_attributes",
     "date_key",
     "day_name",
     "day_of_week",
-    "exact_mean",
     "micros_between",
     "minutes_from_micros",
     "minutes_from_seconds",
     "month_name",
     "nan_to_null",
-    "percent",
     "round_double",
     "yes_flag",
 ]

@@ -9,6 +9,8 @@ over exact decimals and rounded once at the end.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,59 +18,34 @@ from pyspark.sql import types as T
 # Significant decimal digits kept from a double before rounding.
 DOUBLE_DIGITS = 15
 
+
 def nan_to_null(c: Column) -> Column:
     """NaN becomes NULL; every other value, NULL included, is kept."""
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
-# Largest magnitude a rounded double may have; beyond it the result is NULL,
-# which the not-null and domain checks then report.
-MAX_MAGNITUDE = 1e12
+# Amounts from this size on are held at it. No stored type takes it, so builds
+# and reports fail on such a value and the domain check lists it.
+LARGEST = 1e12
 
 
 def round_double(x: Column, scale: int) -> Column:
-    """Round a double to `scale` places after first keeping 15 significant digits.
-
-    The double is first reduced to its 15-digit mantissa m (an integer below
-    10**15, so exact in a long), which removes binary noise such as
-    0.034999999999999996 -> 0.035; m is then rounded half away from zero to
-    `scale` places with integer arithmetic. Only the final value is turned
-    into a decimal, so the whole rounding runs in codegen'd double and long
-    arithmetic. Returns decimal(18, scale).
-    """
-    mag = F.abs(x)
-    exponent = F.floor(F.log10(mag))
-    mantissa = F.floor(mag * F.pow(F.lit(10.0), F.lit(DOUBLE_DIGITS - 1) - exponent) + 0.5)
-    extra = F.lit(DOUBLE_DIGITS - 1 - scale) - exponent
-    shifted = F.when(extra <= 0, mantissa * F.pow(F.lit(10.0), -extra)).otherwise(
-        F.floor((mantissa + F.pow(F.lit(10.0), extra) / 2) / F.pow(F.lit(10.0), extra))
-    )
-    units = (
-        F.when(mag == 0, F.lit(0.0))
-        .when(extra > DOUBLE_DIGITS + 1, F.lit(0.0))
-        .when(mag < MAX_MAGNITUDE, shifted)
-    )
-    return (F.signum(x) * units / 10**scale).try_cast(T.DecimalType(18, scale))
-
-
-def percent(part: Column, whole: Column, scale: int = 2) -> Column:
-    """part / whole * 100 rounded half away from zero; NULL when whole is 0.
-
-    Both inputs must be decimals (cast counts with `as_decimal`). The
-    multiplication comes before the division, so the quotient is exact to 14
-    places before the single rounding.
-    """
-    return F.when(whole != 0, F.round(part * F.lit(100) / whole, scale))
-
+    """Round a double half away from zero to `scale` places, after keeping 15 significant digits.
 
-def as_decimal(count: Column) -> Column:
-    """An integer count as decimal(20,0), for exact decimal arithmetic."""
-    return count.cast(T.DecimalType(20, 0))
+    Binary noise such as 0.034999999999999996 moves a tie by less than half a unit
+    of the 15th digit, so that much is added before the number is cut to whole
+    units. The units stay whole numbers until one multiplication makes them a
+    decimal(18, scale).
+    """
+    units = F.least(F.abs(x), F.lit(LARGEST)) * 10**scale
+    noise = F.lit(0.5) * F.pow(F.lit(10.0), F.floor(F.log10(F.greatest(units, F.lit(0.1)))) - (DOUBLE_DIGITS - 1))
+    whole = F.floor(units + 0.5 + noise)
+    return _in_units(F.when(x < 0, -whole).otherwise(whole), scale)
 
 
-def exact_mean(total: Column, count: Column, scale: int) -> Column:
-    """Mean from an exact decimal sum and a count, rounded half away from zero."""
-    return F.round(total / count.cast(T.DecimalType(20, 0)), scale).cast(T.DecimalType(38, scale))
+def _in_units(units: Column, scale: int) -> Column:
+    """A whole number of the last place's units as decimal(18, scale)."""
+    return (units.cast("decimal(18,0)") * F.lit(Decimal(1).scaleb(-scale))).cast(T.DecimalType(18, scale))
 
 
 def micros_between(later: Column, earlier: Column) -> Column:
@@ -76,32 +53,21 @@ def micros_between(later: Column, earlier: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", earlier, later)
 
 
-def _half_away_ratio(numer: Column, denom: int, limit: float) -> Column:
-    """numer / denom rounded half away from zero, for integral numer with |numer| below `limit`.
-
-    Computed in doubles, which is exact here: numbers stay below 2**53 and a
-    non-integral quotient is at least 1/denom away from an integer.
-    """
-    mag = F.abs(numer).cast("double")
-    return F.when(mag < limit, F.signum(numer) * F.floor((mag + denom / 2) / denom))
+def _half_away_ratio(numer: Column, denom: int) -> Column:
+    """numer / denom rounded half away from zero, for whole numbers and an even denominator."""
+    whole = F.call_function("div", F.abs(numer) + denom // 2, F.lit(denom))
+    return F.when(numer < 0, -whole).otherwise(whole)
 
 
 def minutes_from_micros(micros: Column, scale: int = 2) -> Column:
     """Microseconds as minutes, rounded half away from zero; decimal(18, scale)."""
-    unit = 60_000_000 // 10**scale
-    return (_half_away_ratio(micros, unit, 2.0**52) / 10**scale).try_cast(T.DecimalType(18, scale))
+    return _in_units(_half_away_ratio(micros, 60_000_000 // 10**scale), scale)
 
 
 def minutes_from_seconds(seconds: Column, scale: int = 2) -> Column:
-    """Seconds as minutes, rounded half away from zero; decimal(18, scale)."""
-    hundredths = _half_away_ratio(seconds * 10**scale, 60, 2.0**52)
-    return (hundredths / 10**scale).try_cast(T.DecimalType(18, scale))
-
-
-def duck_round_double(expr: str, scale: int) -> str:
-    """The same rounding as `round_double`, as a DuckDB SQL expression."""
-    return (
-        f"round(try_cast({expr} AS DECIMAL(36,18)) + sign({expr}) * "
-        f"CASE WHEN {expr} = 0 THEN 0::DECIMAL(36,18) ELSE "
-        f"try_cast(5 * pow(10, floor(log10(abs({expr}))) - {DOUBLE_DIGITS}) AS DECIMAL(36,18)) END, {scale})"
-    )
+    """Seconds as minutes, rounded half away from zero; decimal(18, scale).
+
+    Seconds beyond 10**15 are held there, which no stored type takes.
+    """
+    held = F.greatest(F.least(seconds, F.lit(10**15)), F.lit(-(10**15)))
+    return _in_units(_half_away_ratio(held * 10**scale, 60), scale)

@@ -11,9 +11,18 @@ restated.
 
 from __future__ import annotations
 
-from hailyard.functions.numeric import duck_round_double
+from hailyard.functions.numeric import DOUBLE_DIGITS
 from hailyard.schemas import RAW_DOUBLE_COLUMNS, RAW_TRIP_COLUMNS, TOTAL_FARE_PARTS
 
+def duck_round_double(expr: str, scale: int) -> str:
+    """The same rounding as `round_double`, as a DuckDB SQL expression."""
+    return (
+        f"round(try_cast({expr} AS DECIMAL(36,18)) + sign({expr}) * "
+        f"CASE WHEN {expr} = 0 THEN 0::DECIMAL(36,18) ELSE "
+        f"try_cast(5 * pow(10, floor(log10(abs({expr}))) - {DOUBLE_DIGITS}) AS DECIMAL(36,18)) END, {scale})"
+    )
+
+
 _RAW = ", ".join(RAW_TRIP_COLUMNS)
 
 
@@ -403,7 +412,7 @@ CHECK_NOT_NULL_DUCKDB = _with() + (
 CHECK_UNIQUE_DUCKDB = _with() + (
     "SELECT 'dim_zone' AS table_name, 'location_id' AS column_name, CAST(location_id AS VARCHAR) AS key_value, "
     "CAST(count(*) AS BIGINT) AS occurrences FROM dim_zone GROUP BY location_id HAVING count(*) > 1 "
-    "UNION ALL SELECT 'etl_run_log', 'run_id', CAST(run_id AS VARCHAR), CAST(count(*) AS BIGINT) FROM ingest_runs "
+    "UNION ALL SELECT 'run_log', 'run_id', CAST(run_id AS VARCHAR), CAST(count(*) AS BIGINT) FROM ingest_runs "
     "GROUP BY run_id HAVING count(*) > 1"
 )
 

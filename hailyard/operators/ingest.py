@@ -109,12 +109,6 @@ def land_trips(trips: DataFrame, wh: Warehouse, run_id: int, overwrite: bool = F
 
     The counts are observed on the write itself, so the source is scanned once.
     """
-    parallelism = trips.sparkSession.sparkContext.defaultParallelism
-    if trips.rdd.getNumPartitions() < parallelism:
-        # A source with fewer splits than cores (one large row group, say) is
-        # spread first; the counts are observed after the spread, in the
-        # writing stage, so each row is counted exactly once.
-        trips = trips.repartition(parallelism)
     obs = Observation(f"ingest_run_{run_id}")
     outcome = F.coalesce(reject_reason(), F.lit(LOADED))
     tagged = trips.select(*RAW_TRIP_COLUMNS, outcome.alias("outcome")).observe(
@@ -166,12 +160,12 @@ def resume_ingest(
 ) -> IngestResult:
     """Restart an ingest of `dataset` that stopped midway.
 
-    Every run of the dataset still marked RUNNING is closed as FAILED. Its
-    partial rows were never committed, so they drop out of staging with it;
-    the dataset is then loaded again under a new run_id.
+    The dataset's newest run still marked RUNNING is closed as FAILED; older ones
+    stay as they are. Its partial rows were never committed, so staging never
+    shows them; the dataset is then loaded again under a new run_id.
     """
     seed_run_log(spark, wh.run_log, earlier_runs)
     log = RunLog(spark, wh.run_log)
-    for run_id in log.open_runs(dataset):
+    for run_id in log.open_runs(dataset)[-1:]:
         log.fail(run_id, "ingest stopped before it finished; superseded by a restarted run")
     return ingest_trips(spark, source, wh, dataset=dataset)

@@ -26,14 +26,14 @@ NULLABLE = {
 
 # Primary-key and unique columns per table.
 UNIQUE_KEYS = [
-    ("fhv_trip_clean", "trip_id"),
+    ("clean", "trip_id"),
     ("dim_date", "date_id"),
     ("dim_time", "time_id"),
     ("dim_zone", "location_id"),
     ("dim_provider", "provider_id"),
     ("dim_provider", "hvfhs_license_num"),
     ("fact_trip", "trip_id"),
-    ("etl_run_log", "run_id"),
+    ("run_log", "run_id"),
 ]
 
 # Fact foreign keys and the dimension key each must match.

@@ -22,6 +22,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailyard.operators.star import provider_name
+
 # Day columns of the daily reports.
 _DAY_COLS = "d.full_date, d.day_name, d.is_weekend"
 # Hour columns of the hourly reports.
@@ -255,6 +257,64 @@ FROM per_hour AS p JOIN {dim_time} AS t ON t.time_id = p.time_id
 ORDER BY t.hour
 """
 
+# Percentile p of n ordered waits lies at place 1 + p * (n - 1), between two waits if that
+# is no whole number. Both come from the same bounded counts as the median.
+_PERCENTILES = (50, 90, 99)
+
+
+def _between(p: int) -> str:
+    place = f"({p} * (total - 1))"
+    low = f"MIN(CASE WHEN upto >= 1 + {place} DIV 100 THEN wait END)"
+    high = f"MIN(CASE WHEN upto >= LEAST(total, 2 + {place} DIV 100) THEN wait END)"
+    share = f"CAST(MAX({place} % 100) AS DECIMAL(3,0))"
+    return f"CAST(ROUND({low} + ({high} - {low}) * {share} / 100, 2) AS DECIMAL(10,2)) AS p{p}_wait_minutes"
+
+
+HOURLY_WAIT_PERCENTILES_SQL = f"""
+WITH waits AS (
+  SELECT time_id, wait_time_minutes AS wait, COUNT(*) AS n
+  FROM {{fact}}
+  WHERE wait_time_minutes IS NOT NULL AND wait_time_minutes >= 0
+  GROUP BY time_id, wait_time_minutes
+), ranked AS (
+  SELECT time_id, wait,
+         SUM(n) OVER (PARTITION BY time_id ORDER BY wait
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS upto,
+         SUM(n) OVER (PARTITION BY time_id) AS total
+  FROM waits
+)
+SELECT CAST(time_id AS SMALLINT) AS hour, CAST(MAX(total) AS BIGINT) AS total_trips,
+       {", ".join(map(_between, _PERCENTILES))}
+FROM ranked GROUP BY time_id ORDER BY hour
+"""
+
+ZONE_PAIR_SHARE_SQL = """
+WITH pairs AS (
+  SELECT pu_location_id, do_location_id, COUNT(*) AS trip_count FROM {fact} GROUP BY pu_location_id, do_location_id
+), shared AS (
+  SELECT *, SUM(trip_count) OVER (PARTITION BY pu_location_id) AS pickup_trips FROM pairs
+)
+SELECT CAST(pu_location_id AS SMALLINT) AS pu_location_id, CAST(do_location_id AS SMALLINT) AS do_location_id,
+       trip_count, pickup_trips, CAST(trip_count AS DOUBLE) / pickup_trips AS pair_share
+FROM shared
+"""
+
+PROVIDER_DAILY_DEMAND_SQL = """
+SELECT TO_DATE(pickup_datetime) AS full_date, hvfhs_license_num, COUNT(*) AS total_trips,
+       CAST(SUM(CAST(total_fare AS DECIMAL(10,2))) AS DECIMAL(20,2)) AS total_revenue
+FROM {fact} GROUP BY TO_DATE(pickup_datetime), hvfhs_license_num
+"""
+
+BASE_DISPATCH_SHARE_SQL = """
+WITH bases AS (
+  SELECT hvfhs_license_num, UPPER(RTRIM(' ', dispatching_base_num)) AS base_num, COUNT(*) AS trip_count
+  FROM {fact} GROUP BY hvfhs_license_num, UPPER(RTRIM(' ', dispatching_base_num))
+), shared AS (
+  SELECT *, SUM(trip_count) OVER (PARTITION BY hvfhs_license_num) AS licence_trips FROM bases
+)
+SELECT *, CAST(trip_count AS DOUBLE) / licence_trips AS licence_share FROM shared
+"""
+
 # Default accuracy of the approximate median: rank error at most 1/1000 of an hour's trips.
 APPROX_MEDIAN_ACCURACY = 1000
 
@@ -330,6 +390,28 @@ def approx_median_wait_by_hour(
     return fact.sparkSession.sql(APPROX_MEDIAN_WAIT_BY_HOUR_SQL, fact=fact, dim_time=dim_time, accuracy=int(accuracy))
 
 
+def hourly_wait_percentiles(fact: DataFrame) -> DataFrame:
+    """Exact median, 90th and 99th percentile wait per pickup hour."""
+    return _run(HOURLY_WAIT_PERCENTILES_SQL, fact)
+
+
+def zone_pair_share(fact: DataFrame) -> DataFrame:
+    """Trips of each directed zone pair and their share of the pickup zone's trips."""
+    return _run(ZONE_PAIR_SHARE_SQL, fact)
+
+
+def provider_daily_demand(trips: DataFrame) -> DataFrame:
+    """Trips and revenue per pickup date and licence of clean trips, with the provider's name."""
+    days = _run(PROVIDER_DAILY_DEMAND_SQL, trips)
+    name = provider_name(F.col("hvfhs_license_num")).alias("provider_name")
+    return days.select("full_date", "hvfhs_license_num", name, "total_trips", "total_revenue")
+
+
+def base_dispatch_share(trips: DataFrame) -> DataFrame:
+    """Clean trips per licence and dispatching base, with spellings of a base code merged."""
+    return _run(BASE_DISPATCH_SHARE_SQL, trips)
+
+
 def _ntz(value: str | datetime) -> datetime:
     return value if isinstance(value, datetime) else datetime.fromisoformat(str(value))
 

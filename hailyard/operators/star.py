@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hailyard.functions.calendar import date_attributes, date_from_key, date_key
+from hailyard.functions.calendar import date_attributes, date_key
 from hailyard.schemas import (
     DIM_DATE_FIELDS,
     DIM_PROVIDER_FIELDS,
@@ -120,15 +120,18 @@ def zone_violations(raw: DataFrame) -> dict[str, int]:
     return {k: int(v) for k, v in row.asDict().items()}
 
 
-def conform_zones(raw: DataFrame) -> DataFrame:
-    """The zone dimension: id, an always-NULL zone code, name and borough filled with Unknown."""
+def conform_zones(raw: DataFrame, narrow: bool = True) -> DataFrame:
+    """The zone dimension: id, an always-NULL zone code, name and borough filled with Unknown.
+
+    With `narrow` off, ids that the stored type can't hold stay for the checks.
+    """
     frame = raw.select(
         _zone_id(raw).alias("location_id"),
         F.lit(None).cast("string").alias("zone_code"),
         fill_unknown(F.col("Zone")).alias("zone_name"),
         fill_unknown(F.col("Borough")).alias("borough"),
     )
-    return _cast_to(frame, DIM_ZONE_FIELDS)
+    return _cast_to(frame, DIM_ZONE_FIELDS) if narrow else frame
 
 
 def validated_zones(raw: DataFrame) -> DataFrame:
@@ -157,12 +160,6 @@ def dim_date(clean: DataFrame) -> DataFrame:
     return _cast_to(dates.select(*date_attributes(F.col("d"))), DIM_DATE_FIELDS)
 
 
-def dates_of_keys(keyed: DataFrame) -> DataFrame:
-    """dim_date rows for the date_ids of `keyed`: the same attributes dim_date gives them."""
-    dates = keyed.select(date_from_key(F.col("date_id")).alias("d")).distinct()
-    return _cast_to(dates.select(*date_attributes(F.col("d"))), DIM_DATE_FIELDS)
-
-
 # ---------------------------------------------------------------- dim_provider
 
 
@@ -222,10 +219,9 @@ def _fact_select(df: DataFrame, with_ids: bool, narrow: bool = True) -> DataFram
     return df.select(*cols)
 
 
-def _with_provider(clean: DataFrame, providers: DataFrame) -> DataFrame:
-    return clean.join(
-        checked_broadcast(providers.select("hvfhs_license_num", "provider_id")), "hvfhs_license_num", "inner"
-    )
+def _with_provider(clean: DataFrame, providers: DataFrame, how: str = "inner") -> DataFrame:
+    known = checked_broadcast(providers.where("hvfhs_license_num IS NOT NULL").select("hvfhs_license_num", "provider_id"))
+    return clean.join(known, "hvfhs_license_num", how)
 
 
 def fact_trip(clean: DataFrame, providers: DataFrame) -> DataFrame:
@@ -238,8 +234,8 @@ def fact_trip(clean: DataFrame, providers: DataFrame) -> DataFrame:
 
 
 def fact_trip_unchecked(clean_wide: DataFrame, providers: DataFrame) -> DataFrame:
-    """The fact before narrowing to stored types, for the domain and null checks."""
-    return _fact_select(_with_provider(clean_wide, providers), with_ids=True, narrow=False)
+    """The fact before narrowing to stored types, for the checks; trips without a licence have no provider."""
+    return _fact_select(_with_provider(clean_wide, providers, "left"), with_ids=True, narrow=False)
 
 
 def fact_measures(clean: DataFrame) -> DataFrame:

@@ -78,19 +78,19 @@ class StarViolations:
         return bool(self.not_null or self.unique or self.references or self.domain)
 
 
-def star_violations(
-    tables: dict[str, DataFrame], clean: DataFrame, run_log: DataFrame | None = None, limit: int = 20
-) -> StarViolations:
-    """Run the four integrity checks; keep at most `limit` example rows of each."""
+def star_violations(tables: dict[str, DataFrame], clean: DataFrame, run_log: DataFrame | None = None) -> StarViolations:
+    """Run the four integrity checks; for keys and references, how many values break the rule."""
     dims = {k: tables[k] for k in STAR_TABLES[:-1]}
-    keyed = dict(tables, fhv_trip_clean=clean)
+    keyed = dict(tables, clean=clean)
     if run_log is not None:
-        keyed["etl_run_log"] = run_log
+        keyed["run_log"] = run_log
+    repeated = quality.check_unique(keyed).groupBy("table_name", "column_name").agg(F.count("*").alias("repeated_keys"))
+    unmatched = quality.check_references(tables["fact_trip"], dims).groupBy("fk_column")
     return StarViolations(
-        not_null=quality.check_not_null(tables).limit(limit).collect(),
-        unique=quality.check_unique(keyed).limit(limit).collect(),
-        references=quality.check_references(tables["fact_trip"], dims).limit(limit).collect(),
-        domain=quality.check_domain(tables).limit(limit).collect(),
+        not_null=quality.check_not_null(tables).collect(),
+        unique=repeated.collect(),
+        references=unmatched.agg(F.count("*").alias("values"), F.sum("trip_count").alias("trips")).collect(),
+        domain=quality.check_domain(tables).collect(),
     )
 
 

@@ -70,16 +70,32 @@ class SourceStar:
         wide = clean_ops.with_row_ids(self.clean_wide)
         return star_ops.fact_trip_unchecked(wide, self.dim_provider)
 
+    @cached_property
+    def sound_trips(self) -> DataFrame:
+        """Clean trips; reading one without a licence or with an unlisted zone fails, as the fact does.
+
+        The zone ids are at most 65,536, as their stored type has no more.
+        """
+        zones = [row.location_id for row in self.dim_zone.select("location_id").collect()]
+        listed = F.col("pu_location_id").isin(zones) & F.col("do_location_id").isin(zones)
+        sound = (
+            F.when(F.col("hvfhs_license_num").isNull(), F.raise_error(F.lit("a clean trip has no licence")))
+            .when(~listed, F.raise_error(F.lit("a clean trip's zone has no row in the zone table")))
+            .otherwise(F.lit(True))
+        )
+        return self.clean_wide.where(sound)
+
     @cached_property
     def measures(self) -> DataFrame:
         """The fact's keys and measures, which is all any report reads."""
-        return star_ops.fact_measures(self.clean_wide)
+        return star_ops.fact_measures(self.sound_trips)
 
-    def dimensions(self) -> dict[str, DataFrame]:
+    def unchecked_dimensions(self) -> dict[str, DataFrame]:
+        """The dimensions with whatever faults their sources have, for the integrity checks."""
         return {
             "dim_date": self.dim_date,
             "dim_time": self.dim_time,
-            "dim_zone": self.dim_zone,
+            "dim_zone": star_ops.conform_zones(read_zone_lookup(self.spark, self.zones_path), narrow=False),
             "dim_provider": self.dim_provider,
         }
 

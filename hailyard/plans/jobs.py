@@ -22,7 +22,8 @@ from hailyard.operators.star import StarBuildError
 from hailyard.plans import build as build_ops
 from hailyard.plans.derived import SourceStar
 from hailyard.plans.views import register_views as register_report_views
-from hailyard.sources.runlog import conform_run_log, latest_run as newest_run
+from hailyard.sources.runlog import conform_run_log, open_too_long
+from hailyard.sources.runlog import latest_run as newest_run
 from hailyard.sources.trips import read_trips, read_trips_as_is
 from hailyard.sources.warehouse import Warehouse, fresh_warehouse
 from hailyard.streaming import trips as streams
@@ -30,6 +31,8 @@ from hailyard.streaming import trips as streams
 # The pickup-time range of the range-scan jobs: one week, half-open.
 RANGE_START = "2026-01-10 00:00:00"
 RANGE_END = "2026-01-17 00:00:00"
+# The time at which open runs are judged, and how long a run may take.
+STALE_AS_OF, STALE_AFTER_MINUTES = "2026-02-03 06:00:00", 24 * 60
 
 
 @dataclass(frozen=True)
@@ -110,6 +113,11 @@ def latest_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return newest_run(conform_run_log(_earlier_runs(spark, Sources(source_dir))))
 
 
+def stale_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of the earlier run log still open a day before the fixed time of the report."""
+    return open_too_long(_earlier_runs(spark, Sources(source_dir)), STALE_AS_OF, STALE_AFTER_MINUTES)
+
+
 def profile_source(spark: SparkSession, source_dir: str) -> DataFrame:
     """Column types, row count, NULL and NaN counts of the raw trip file."""
     return quality.profile_source(read_trips_as_is(spark, Sources(source_dir).trips))
@@ -266,6 +274,22 @@ def daily_demand_between(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.daily_demand_between(star.measures, star.dim_date, RANGE_START, RANGE_END)
 
 
+def hourly_wait_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.hourly_wait_percentiles(_star(spark, source_dir).measures)
+
+
+def zone_pair_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.zone_pair_share(_star(spark, source_dir).measures)
+
+
+def provider_daily_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.provider_daily_demand(_star(spark, source_dir).sound_trips)
+
+
+def base_dispatch_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.base_dispatch_share(_star(spark, source_dir).clean_wide)
+
+
 def late_delivery_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(source_dir)
     first = ingest_ops.ingest_filter(read_trips(spark, s.trips))
@@ -277,7 +301,7 @@ def late_delivery_impact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _checked_tables(star: SourceStar) -> dict[str, DataFrame]:
-    return dict(star.dimensions(), fact_trip=star.fact_unchecked)
+    return dict(star.unchecked_dimensions(), fact_trip=star.fact_unchecked)
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -286,14 +310,14 @@ def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
-    tables = dict(_checked_tables(star), fhv_trip_clean=star.clean)
-    tables["etl_run_log"] = conform_run_log(_earlier_runs(spark, Sources(source_dir)))
+    tables = dict(_checked_tables(star), clean=star.clean)
+    tables["run_log"] = conform_run_log(_earlier_runs(spark, Sources(source_dir)))
     return quality.check_unique(tables)
 
 
 def check_references(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
-    return quality.check_references(star.fact_unchecked, star.dimensions())
+    return quality.check_references(star.fact_unchecked, star.unchecked_dimensions())
 
 
 def check_domain(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -89,6 +89,14 @@ def latest_run(runs: DataFrame) -> DataFrame:
     )
 
 
+def open_too_long(runs: DataFrame, as_of: str, minutes: int) -> DataFrame:
+    """Runs still RUNNING that started more than so many minutes before `as_of`."""
+    open_micros = F.timestamp_diff("MICROSECOND", F.col("start_ts").cast("timestamp_ntz"), F.lit(as_of).cast("timestamp_ntz"))
+    stale = runs.where((F.col("status") == RUNNING) & (open_micros > minutes * 60_000_000))
+    whole = F.floor(open_micros / 60_000_000).cast("bigint").alias("open_minutes")
+    return stale.select("run_id", "dataset", F.col("start_ts").cast("timestamp_ntz").alias("start_ts"), whole)
+
+
 class RunLog:
     """Append-only run log stored at one path."""
 
@@ -144,7 +152,7 @@ class RunLog:
     def fail(self, run_id: int, message: str) -> None:
         """Close a run as FAILED with an error message."""
         state = self._state(run_id)
-        state.update(end_ts="now", status=FAILED, error_message=message[:4000])
+        state.update(end_ts="now", status=FAILED, error_message=message)
         self._append(state)
 
     def open_runs(self, dataset: str) -> list[int]:

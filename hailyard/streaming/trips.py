@@ -112,7 +112,7 @@ def _clean_stream(spark: SparkSession, source: str, max_files_per_trigger: int)
 
 def _publish_complete(spark: SparkSession, aggregated: DataFrame, result: str, checkpoint: str) -> None:
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(result)
+        batch.repartition(1).write.mode("overwrite").parquet(result)
 
     _run(aggregated.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
