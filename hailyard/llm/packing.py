@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 from hailyard.llm.common import WHITE_SPACE, Words, groups_of, utf8, written
 
 END_OF_DOCUMENT = 0
+# Words whose ids a Python worker remembers, at about 200 bytes each.
+REMEMBERED_WORDS = 600_000
 # Pieces packed by one task; more pack slightly denser, and take longer by the square.
 PIECES_PER_TASK = 20_000
 # Weights of tokens, documents and attention cost when sequences are compared.
@@ -41,28 +45,31 @@ class Capacity:
 
 
 class WordTokenizer:
-    """Token ids of whole texts for a tokenizer that drops white space, each new word encoded once."""
+    """Token ids of whole texts for a tokenizer that drops white space.
+
+    Each new word is encoded once and its ids are remembered as packed 32-bit numbers.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, list[int]] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def ids(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         for start, end in groups_of(texts):
             words = Words(texts[start:end], WHITE_SPACE, fold=False)
             _, at, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
             distinct = [words.word(i) for i in at.tolist()]
-            if len(self.known) > 300_000:
+            if len(self.known) > REMEMBERED_WORDS:
                 self.known.clear()
             new = [word for word in distinct if word not in self.known]
-            encoded = self.tokenizer.encode_batch([word.decode("utf-8", "replace") for word in new], add_special_tokens=False)
-            self.known.update(zip(new, (e.ids for e in encoded), strict=True))
+            encoded = self.tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word in new], add_special_tokens=False)
+            self.known.update(zip(new, (array("I", e.ids).tobytes() for e in encoded), strict=True))
             found = [self.known[word] for word in distinct]
-            sizes = np.array([len(ids) for ids in found], np.int64)
-            flat = np.array([i for ids in found for i in ids], np.uint32)
+            sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+            flat = np.frombuffer(b"".join(found), np.uint32)
             begins = np.cumsum(sizes) - sizes
             lengths = sizes[inverse]
             ends = np.cumsum(lengths)
@@ -72,6 +79,12 @@ class WordTokenizer:
                 yield ids[first:last]
 
 
+@lru_cache(maxsize=1)
+def _worker_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, kept with its words from task to task."""
+    return WordTokenizer(definition)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, tokens: int = 2048) -> DataFrame:
     """Tokenise docs (doc_id, text) and cut the longer ones into pieces of `tokens` ids.
 
@@ -84,7 +97,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, tokens: int = 2048) -> Da
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = _worker_tokenizer(definition.value)
         for batch in batches:
             row, piece, length, crc = [], [], [], []
             for k, ids in enumerate(tokenizer.ids(batch.column(1).to_pylist())):
