@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hailyard.operators import deliveries, quality, reports
 from hailyard.operators import clean as clean_ops
 from hailyard.operators import ingest as ingest_ops
-from hailyard.operators.star import StarBuildError
+from hailyard.operators.keyed_trips import merge_delivery, read_keyed_staging
 from hailyard.plans import build as build_ops
 from hailyard.plans.derived import SourceStar
 from hailyard.plans.views import register_views as register_report_views
@@ -52,6 +52,14 @@ class Sources:
     def late_trips(self) -> str:
         return self._p("trip_records_late")
 
+    @property
+    def keyed_trips(self) -> str:
+        return self._p("keyed_trips")
+
+    @property
+    def keyed_changes(self) -> str:
+        return self._p("keyed_trip_changes")
+
     @property
     def zones(self) -> str:
         return self._p("zone_lookup")
@@ -108,6 +116,15 @@ def ingest_late_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest_ops.read_staging(spark, wh)
 
 
+def merge_late_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the keyed trips, merge their later changes; return staging, one row per trip."""
+    s = Sources(source_dir)
+    wh = fresh_warehouse(spark, "keyed")
+    merge_delivery(spark, s.keyed_trips, wh, earlier_runs=_earlier_runs(spark, s))
+    merge_delivery(spark, s.keyed_changes, wh)
+    return read_keyed_staging(spark, wh)
+
+
 def latest_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """The newest run of the earlier run log, with its status and counts."""
     return newest_run(conform_run_log(_earlier_runs(spark, Sources(source_dir))))

@@ -8,6 +8,8 @@ footer schema is inspected, so the check costs no data scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +21,14 @@ class MissingColumnsError(ValueError):
     """A trip file lacks one or more of the 25 required columns."""
 
 
-def conform_trips(df: DataFrame) -> DataFrame:
-    """Select the 25 trip columns by name and cast them to their fixed types."""
+def conform_trips(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Select the 25 trip columns by name, after whole-number `keys`, and cast them to their fixed types."""
     present = {c.lower(): c for c in df.columns}
     missing = [n for n, _ in RAW_TRIP_FIELDS if n.lower() not in present]
     if missing:
         raise MissingColumnsError(f"trip source lacks columns: {', '.join(missing)}")
-    return df.select(*[F.col(f"`{present[n.lower()]}`").cast(t).alias(n) for n, t in RAW_TRIP_FIELDS])
+    trips = [F.col(f"`{present[n.lower()]}`").cast(t).alias(n) for n, t in RAW_TRIP_FIELDS]
+    return df.select(*[F.col(k).cast("bigint").alias(k) for k in keys], *trips)
 
 
 def read_trips_as_is(spark: SparkSession, path: str) -> DataFrame:

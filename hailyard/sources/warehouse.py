@@ -60,6 +60,10 @@ class Warehouse:
     def rejects(self) -> str:
         return self._p("staging", "trip_rejects")
 
+    @property
+    def keyed_staging(self) -> str:
+        return self._p("staging", "keyed_trips")
+
     @property
     def run_log(self) -> str:
         return self._p("staging", "etl_run_log")
