@@ -12,15 +12,18 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hailyard.operators import deliveries, quality, reports
 from hailyard.operators import clean as clean_ops
 from hailyard.operators import ingest as ingest_ops
+from hailyard.operators.forecast import forecast_zone_demand as zone_forecast
 from hailyard.operators.keyed_trips import merge_delivery, read_keyed_staging
 from hailyard.plans import build as build_ops
 from hailyard.plans.derived import SourceStar
+from hailyard.plans.publish import publish_warehouse as publish
 from hailyard.plans.views import register_views as register_report_views
 from hailyard.sources.runlog import conform_run_log, open_too_long
 from hailyard.sources.runlog import latest_run as newest_run
@@ -31,6 +34,8 @@ from hailyard.streaming import trips as streams
 # The pickup-time range of the range-scan jobs: one week, half-open.
 RANGE_START = "2026-01-10 00:00:00"
 RANGE_END = "2026-01-17 00:00:00"
+# The forecast learns from the first of these times to the second and covers the hours up to the third.
+FORECAST_START, FORECAST_CUT, FORECAST_END = datetime(2026, 1, 1), datetime(2026, 1, 25), datetime(2026, 2, 1)
 # The time at which open runs are judged, and how long a run may take.
 STALE_AS_OF, STALE_AFTER_MINUTES = "2026-02-03 06:00:00", 24 * 60
 
@@ -193,6 +198,14 @@ def monthly_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_ops.monthly_build(spark, s.trips, s.zones, s.dataset, wh, earlier_runs=_earlier_runs(spark, s))
 
 
+def publish_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the monthly pipeline, then publish its tables and views in databases named after the new warehouse."""
+    s = Sources(source_dir)
+    wh = fresh_warehouse(spark, "published")
+    build_ops.monthly_build(spark, s.trips, s.zones, s.dataset, wh, earlier_runs=_earlier_runs(spark, s))
+    return publish(spark, wh, prefix=os.path.basename(wh.root).replace("-", "_") + "_")
+
+
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """The date dimension of the clean trips."""
     return _star(spark, source_dir).dim_date.orderBy("date_id")
@@ -307,6 +320,11 @@ def base_dispatch_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.base_dispatch_share(_star(spark, source_dir).clean_wide)
 
 
+def forecast_zone_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pickups per zone and hour of the month's last week, as forecast from the weeks before and as they were."""
+    return zone_forecast(_star(spark, source_dir).clean_wide, FORECAST_START, FORECAST_CUT, FORECAST_END)
+
+
 def late_delivery_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(source_dir)
     first = ingest_ops.ingest_filter(read_trips(spark, s.trips))
@@ -361,5 +379,3 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream both deliveries through the rules; return revenue totals per pickup date."""
     wh = fresh_warehouse(spark, "stream-revenue")
     return streams.read_stream_result(spark, streams.stream_daily_revenue(spark, Sources(source_dir).trip_files, wh))
-
-

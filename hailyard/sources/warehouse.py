@@ -68,6 +68,10 @@ class Warehouse:
     def run_log(self) -> str:
         return self._p("staging", "etl_run_log")
 
+    @property
+    def published_run_log(self) -> str:
+        return self._p("staging", "run_log")
+
     @property
     def clean(self) -> str:
         return self._p("modeled", "fhv_trip_clean")
