@@ -97,37 +97,43 @@ def _forward(parts: dict, lanes: Lanes, at: int, state: np.ndarray, trace: list
     return states, state
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _chosen(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of each row's chosen entry under a softmax, and the slopes of its loss; changes `logits`."""
+    rows = np.arange(len(chosen))
+    logits -= logits.max(axis=1, keepdims=True)
+    logs = logits[rows, chosen]
+    wrong = np.exp(logits, out=logits)
+    sums = wrong.sum(axis=1)
+    wrong /= sums[:, None]
+    wrong[rows, chosen] -= 1
+    return logs - np.log(sums), wrong
 
 
 def _output(parts: dict, states: np.ndarray, tokens: np.ndarray, slopes: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Natural log-probability of each token; with `slopes`, adds to them and returns the states' slopes."""
-    group = tokens // CLASS_WORDS
-    logs = _log_softmax(states @ parts["classes"] + parts["class_bias"])
-    rows = np.arange(len(tokens))
-    out, back = logs[rows, group], None
+    group = (tokens // CLASS_WORDS).astype(np.int16)
+    out, wrong = _chosen(states @ parts["classes"] + parts["class_bias"], group)
+    back = None
     if slopes is not None:
-        wrong = np.exp(logs)
-        wrong[rows, group] -= 1
         slopes["classes"] += states.T @ wrong
         slopes["class_bias"] += wrong.sum(axis=0)
         back = wrong @ parts["classes"].T
     order = np.argsort(group, kind="stable")
     bounds = np.searchsorted(group[order], np.arange(CLASSES + 1))
-    for c in range(CLASSES):
-        mine = order[bounds[c] : bounds[c + 1]]
-        if len(mine):
-            logs = _log_softmax(states[mine] @ parts["words"][c] + parts["word_bias"][c])
-            word = tokens[mine] % CLASS_WORDS
-            out[mine] += logs[np.arange(len(mine)), word]
-            if slopes is not None:
-                wrong = np.exp(logs)
-                wrong[np.arange(len(mine)), word] -= 1
-                slopes["words"][c] += states[mine].T @ wrong
-                slopes["word_bias"][c] += wrong.sum(axis=0)
-                back[mine] += wrong @ parts["words"][c].T
+    inside = order[: bounds[-1]]  # the vocabulary's words, class by class
+    classes = [(c, slice(bounds[c], bounds[c + 1])) for c in range(CLASSES) if bounds[c] < bounds[c + 1]]
+    mine, logits = states[inside], parts["word_bias"][group[inside]]
+    for c, span in classes:
+        logits[span] += mine[span] @ parts["words"][c]
+    logs, wrong = _chosen(logits, tokens[inside] % CLASS_WORDS)
+    out[inside] += logs
+    if slopes is not None:
+        returned = np.empty((len(inside), HIDDEN), back.dtype)
+        for c, span in classes:
+            slopes["words"][c] += mine[span].T @ wrong[span]
+            slopes["word_bias"][c] += wrong[span].sum(axis=0)
+            returned[span] = wrong[span] @ parts["words"][c].T
+        back[inside] += returned
     return out, back
 
 
@@ -185,7 +191,16 @@ def trained(weights: np.ndarray, documents: list[np.ndarray], rate: float = 0.01
     for step, at in enumerate(range(0, lanes.steps, WINDOW), 1):
         slope, state, _ = slopes_of(weights, lanes, at, state)
         slope /= max(1, int((lanes.tokens[at : at + WINDOW] >= 0).sum()))
-        mean += 0.1 * (slope - mean)
-        square += 0.01 * (slope**2 - square)
-        weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+        mean *= 0.9
+        mean += 0.1 * slope
+        square *= 0.99
+        slope *= slope
+        slope *= 0.01
+        square += slope
+        np.sqrt(square, out=slope)
+        slope /= (1 - 0.99**step) ** 0.5
+        slope += 1e-6
+        np.divide(mean, slope, out=slope)
+        slope *= rate / (1 - 0.9**step)
+        weights -= slope
     return weights

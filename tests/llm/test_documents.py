@@ -270,6 +270,32 @@ def test_word_counts_and_recurrent_model(spark, monkeypatch):
     assert own.score > own.base_score
 
 
+def test_every_document_trains_the_recurrent_model(spark, monkeypatch, scratch):
+    import pickle
+    import uuid
+
+    import numpy as np
+    import pyarrow as pa
+
+    def trainer(start):
+        def train(shard: pa.Table) -> pa.Table:
+            with open(os.path.join(scratch, uuid.uuid4().hex), "wb") as file:
+                pickle.dump([(count, *x) for x in shard["numbers"].to_pylist()], file)
+            return pa.table({"place": np.arange(len(start.value), dtype=np.int32), "weight": start.value.astype(np.float64)})
+
+        return train
+
+    monkeypatch.setattr(language_model, "_trainer", trainer)
+    for count in (40, 9_500):
+        docs = spark.range(count).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("doc_id"), F.regexp_replace(F.col("id").cast("string"), "(.)", "$1 ").alias("text"))
+        language_model.learn_language_model(docs)
+        seen = set()
+        for name in os.listdir(scratch):
+            with open(os.path.join(scratch, name), "rb") as file:
+                seen.update(pickle.load(file))
+        assert sum(x[0] == count for x in seen) == count
+
+
 def test_recurrent_model_carries_its_state():
     """Scores don't depend on which documents share a batch, and slopes match differences."""
     import numpy as np
