@@ -270,6 +270,23 @@ def test_word_counts_and_recurrent_model(spark, monkeypatch):
     assert own.score > own.base_score
 
 
+def test_counts_beyond_32_bits(spark, monkeypatch):
+    import math
+
+    import pyarrow as pa
+
+    counted = language_model._count
+
+    def count(batches):
+        for batch in counted(batches):
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([n << 32 for n in batch.column(1).to_pylist()], pa.int64())], ["hash", "n"])
+
+    monkeypatch.setattr(language_model, "_count", count)
+    docs = spark.createDataFrame([(1, "one two"), (2, "one")], DOCS)
+    found = language_model.document_likelihoods(docs, language_model.learn_language_model(docs)).where("doc_id = 2").first()
+    assert found.base_score == pytest.approx(2 * math.log10(2 / 5), abs=1e-6)
+
+
 def test_every_document_trains_the_recurrent_model(spark, monkeypatch, scratch):
     import pickle
     import uuid
