@@ -26,8 +26,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each near-duplicate group."""
-    return without(docs, near_duplicates.near_duplicate_groups(docs, percent=85).where("NOT kept").select("doc_id"))
+    """Keep one document, that with the smallest id, of each group linked by overlaps of 80 % or more."""
+    return without(docs, near_duplicates.near_duplicate_groups(docs, percent=80).where("NOT kept").select("doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

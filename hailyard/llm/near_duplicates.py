@@ -1,8 +1,8 @@
 """Near-duplicate groups of documents by MinHash, banding and exact confirmation.
 
-1. Every document's set of distinct five-word shingles is hashed, and 196 minima
-   of universal hash functions are taken in 28 bands of 7. A pair at similarity
-   0.85 shares no band once in 50,000 cases.
+1. Every document's set of distinct five-word shingles is hashed, and minima of
+   universal hash functions are taken in bands, 28 of 7 for a similarity of 0.85.
+   A pair at the wanted similarity shares no band once in 50,000 cases.
 2. Documents with the same set are one class and go on as one row.
 3. Within a band's bucket each class is confirmed against the bucket's smallest
    id on the full sets. This joins nearly all true groups with one row per member.
@@ -15,6 +15,7 @@ No step lists the pairs of a group, and no candidate is dropped.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,13 +27,15 @@ from hailyard.llm.common import BROADCAST_IDS, WHITE_SPACE, Words, groups_of, mi
 from hailyard.llm.components import connected_components
 
 SHINGLE_WORDS = 5
-BANDS, ROWS = 28, 7
+MISSED = 1 / 50_000
 # A tile holds two blocks, each of at most about this many documents and shingles.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1024, 2_000_000
 
-_random = np.random.default_rng(20_26)
-_FACTORS = _random.integers(0, 1 << 63, (BANDS * ROWS, 1), np.uint64) * np.uint64(2) + np.uint64(1)
-_OFFSETS = _random.integers(0, 1 << 63, (BANDS * ROWS, 1), np.uint64) * np.uint64(2)
+
+def bands_for(percent: int) -> tuple[int, int]:
+    """How many bands, of how many minima each, miss at most the share MISSED of pairs at this similarity."""
+    rows = max(1, round(percent / 12.5))
+    return math.ceil(math.log(MISSED) / math.log(1 - min(percent / 100, 0.99) ** rows)), rows
 
 
 def _shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
@@ -50,36 +53,44 @@ def _shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
                 yield short[: last - first]
 
 
-def _minima(shingles: np.ndarray) -> np.ndarray:
-    lowest = np.full(BANDS * ROWS, (1 << 64) - 1, np.uint64)
+def _minima(shingles: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    lowest = np.full(len(factors), (1 << 64) - 1, np.uint64)
     for at in range(0, len(shingles), 1024):
-        np.minimum(lowest, (_FACTORS * shingles[at : at + 1024] + _OFFSETS).min(axis=1), out=lowest)
+        np.minimum(lowest, (factors * shingles[at : at + 1024] + offsets).min(axis=1), out=lowest)
     return lowest >> np.uint64(32)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document: its id, set size, a 128-bit key of the set and its 28 buckets."""
-    for batch in batches:
-        size, keys, minima = [], [], []
-        for shingles in _shingle_sets(batch.column(1).to_pylist()):
-            size.append(len(shingles))
-            keys.append((np.bitwise_xor.reduce(shingles), shingles.sum(dtype=np.uint64)))
-            minima.append(_minima(shingles))
-        buckets = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(size), BANDS))
-        bands = np.array(minima, np.uint64).reshape(len(size), BANDS, ROWS)
-        for row in range(ROWS):
-            buckets = mixed(buckets ^ bands[:, :, row])
-        key = np.array(keys, np.uint64).reshape(-1, 2).view(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column(0),
-                pa.array(size, pa.int64()),
-                pa.array(key[:, 0]),
-                pa.array(key[:, 1]),
-                pa.ListArray.from_arrays(np.arange(0, buckets.size + 1, BANDS, dtype=np.int32), pa.array(buckets.view(np.int64).ravel())),
-            ],
-            ["id", "n_shingles", "set_a", "set_b", "buckets"],
-        )
+def _sketches(percent: int):
+    bands, rows = bands_for(percent)
+    random = np.random.default_rng(20_26)
+    factors = random.integers(0, 1 << 63, (bands * rows, 1), np.uint64) * np.uint64(2) + np.uint64(1)
+    offsets = random.integers(0, 1 << 63, (bands * rows, 1), np.uint64) * np.uint64(2)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per document: its id, set size, a 128-bit key of the set and a bucket for each band."""
+        for batch in batches:
+            size, keys, minima = [], [], []
+            for shingles in _shingle_sets(batch.column(1).to_pylist()):
+                size.append(len(shingles))
+                keys.append((np.bitwise_xor.reduce(shingles), shingles.sum(dtype=np.uint64)))
+                minima.append(_minima(shingles, factors, offsets))
+            buckets = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), (len(size), bands))
+            values = np.array(minima, np.uint64).reshape(len(size), bands, rows)
+            for row in range(rows):
+                buckets = mixed(buckets ^ values[:, :, row])
+            key = np.array(keys, np.uint64).reshape(-1, 2).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0),
+                    pa.array(size, pa.int64()),
+                    pa.array(key[:, 0]),
+                    pa.array(key[:, 1]),
+                    pa.ListArray.from_arrays(np.arange(0, buckets.size + 1, bands, dtype=np.int32), pa.array(buckets.view(np.int64).ravel())),
+                ],
+                ["id", "n_shingles", "set_a", "set_b", "buckets"],
+            )
+
+    return sketch
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +173,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, id_column: str = "
     """
     source = docs.select(F.col(f"`{id_column}`").cast("long").alias("id"), utf8(F.col(f"`{text_column}`")).alias("text"))
     sketches = written(
-        source.mapInArrow(_sketch, "id long, n_shingles long, set_a long, set_b long, buckets array<long>"), "sketches"
+        source.mapInArrow(_sketches(percent), "id long, n_shingles long, set_a long, set_b long, buckets array<long>"), "sketches"
     )
     usable = sketches.where("id IS NOT NULL AND n_shingles > 0")
     key = ["n_shingles", "set_a", "set_b"]

@@ -77,6 +77,18 @@ def test_near_duplicates_in_tiles(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == components_of(rows)
 
 
+def test_pipeline_drops_near_duplicates_from_80_percent(spark):
+    import corpus_pipeline
+
+    words = prose(2, 204)
+    rows = [(1, " ".join(words)), (2, " ".join(words[:164])), (3, " ".join(words[:120]))]  # 160 and 116 of 200 shingles
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, DOCS), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+    for percent in (80, 85):
+        bands, size = near_duplicates.bands_for(percent)
+        assert (1 - (percent / 100) ** size) ** bands <= 1 / 50_000
+
+
 def test_components_of_long_chains_and_hubs(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
