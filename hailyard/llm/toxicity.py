@@ -147,9 +147,10 @@ class ToxicityModel:
             hits = np.flatnonzero(np.array([m is not None for m in matches], bool)[inverse])
             owners = np.searchsorted(words.first, hits, side="right") - 1
             total, terms = np.zeros(end - start), [set() for _ in range(end - start)]
-            for k, i in zip(owners.tolist(), hits.tolist(), strict=True):
+            quoted = _is_quoted(words, owners, hits)
+            for k, i, inside in zip(owners.tolist(), hits.tolist(), quoted.tolist(), strict=True):
                 term, edits = matches[inverse[i]]
-                total[k] += self.weights[term] * 0.7**edits * (QUOTED_WEIGHT if _is_quoted(words, k, i) else 1)
+                total[k] += self.weights[term] * 0.7**edits * (QUOTED_WEIGHT if inside or _is_reported(words, k, i) else 1)
                 terms[k].add(term)
             out[start:end, 1] = np.log1p(total)
             out[start:end, 2] = np.log1p(100 * total / np.maximum(1, np.diff(words.first)))
@@ -175,11 +176,17 @@ class ToxicityModel:
             self.coefficients = w + size * step
 
 
-def _is_quoted(words: Words, text: int, index: int) -> bool:
-    """Whether a quotation is open before the word, or a reporting word stands shortly before it."""
+def _is_quoted(words: Words, texts: np.ndarray, indexes: np.ndarray) -> np.ndarray:
+    """Whether a quotation is open before each word, by all marks since its text's start."""
+    marks = np.array([m.start() for m in _QUOTES.finditer(words.data)] if len(indexes) else [], np.int64)
+    return (np.searchsorted(marks, words.starts[indexes]) - np.searchsorted(marks, words.begins[texts])) % 2 == 1
+
+
+def _is_reported(words: Words, text: int, index: int) -> bool:
+    """Whether a reporting word stands shortly before the word."""
     first = max(index - CONTEXT_WORDS, words.first[text])
     before = words.data[words.starts[first] : words.starts[index]]
-    return len(_QUOTES.findall(before)) % 2 == 1 or _REPORTING.search(before) is not None
+    return _REPORTING.search(before) is not None
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

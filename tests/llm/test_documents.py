@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -252,6 +253,15 @@ def test_toxicity_learns_terms_stems_and_misspellings(spark):
     assert scores[2] < 0.3 and scores[3] == scores[4] < 0.3
 
 
+def test_quotations_of_any_length():
+    """The insult is an invented word."""
+    model = toxicity.ToxicityModel(["grunzelig"], [], [2.0])
+    long = " ".join(["word"] * 12)
+    texts = ["grunzelig", f'one "{long}" grunzelig', f'one "{long} grunzelig" two', '"grunzelig" one', 'an open " mark', f"“{long}” grunzelig"]
+    found = model.features([t.encode() for t in texts], toxicity.TermAutomaton(model.words, model.stems), {})[:, 1]
+    assert found == pytest.approx([math.log1p(x) for x in (2, 2, 0.5, 0.5, 0, 2)])
+
+
 def test_languages_of_held_out_texts(spark):
     rows = [(i, " ".join(w + ("ung" if i % 2 else "ity") for w in prose(i, 30)), "de" if i % 2 else "en") for i in range(80)]
     profiles = language_id.learn_profiles(spark.createDataFrame(rows + [(90, None, "en"), (91, "x", None)], f"{DOCS}, lang string"))
@@ -263,7 +273,6 @@ def test_languages_of_held_out_texts(spark):
 
 
 def test_word_counts_and_recurrent_model(spark, monkeypatch):
-    import math
     from collections import Counter
 
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", 100)  # so that rare words take the join
@@ -283,8 +292,6 @@ def test_word_counts_and_recurrent_model(spark, monkeypatch):
 
 
 def test_counts_beyond_32_bits(spark, monkeypatch):
-    import math
-
     import pyarrow as pa
 
     counted = language_model._count
