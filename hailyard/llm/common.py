@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,9 @@ from hailyard.sources.warehouse import shared_folder
 # Texts are hashed in groups of about this many bytes, so that working arrays stay small.
 GROUP_BYTES = 1 << 20
 
+# Whole texts go to Python workers in batches of about this many bytes; a longer text is a batch of its own.
+BATCH_BYTES = 4 << 20
+
 # Up to so many ids (16 bytes each) are sent to every executor rather than shuffling texts.
 BROADCAST_IDS = 1_000_000
 
@@ -35,6 +39,16 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def map_texts(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """`df.mapInArrow` for rows that hold whole texts, in batches of bounded size.
+
+    The bound is a setting of the session (`spark.sql.execution.arrow.maxBytesPerBatch`),
+    which this changes: by default a batch holds 10,000 rows, however long.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return df.mapInArrow(function, schema)
+
+
 def is_held_out(row_id: Column, modulus: int) -> Column:
     """Whether crc32 of the id as text leaves 2 when divided by `modulus`; false without an id."""
     return F.coalesce(F.crc32(row_id.cast("string").cast("binary")) % modulus == 2, F.lit(False))
@@ -77,6 +91,8 @@ class Words:
 
     `hashes`, `starts` and `ends` have one entry per word (byte positions in `data`);
     text i begins at byte `begins[i]` and has the words from `first[i]` to `first[i + 1]`.
+    Where a byte of one of the two sets in `apart` meets one of the other, a word ends
+    and the next one begins.
     """
 
     _powers = np.ones(1, np.uint64)
@@ -84,7 +100,7 @@ class Words:
     _values = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_MULTIPLIER))
     _lower = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
-    def __init__(self, texts: list[bytes], separators: bytes, fold: bool = True):
+    def __init__(self, texts: list[bytes], separators: bytes, fold: bool = True, apart: tuple[bytes, bytes] | None = None):
         self.data = b"\n".join([*texts, b""])
         if fold:
             self.data = self.data.translate(self._lower)
@@ -95,6 +111,12 @@ class Words:
         flags[1:-1] = inside[raw]
         edges = np.flatnonzero(np.diff(flags))
         self.starts, self.ends = edges[::2], edges[1::2]
+        if apart:
+            kinds = np.zeros(256, np.int8)
+            kinds[list(apart[0])], kinds[list(apart[1])] = 1, 2
+            kinds = kinds[raw]
+            cuts = np.flatnonzero(kinds[1:] + kinds[:-1] == 3) + 1
+            self.starts, self.ends = np.sort(np.append(self.starts, cuts)), np.sort(np.append(self.ends, cuts))
         self._grow(len(raw) + 1)
         sums = np.zeros(len(raw) + 1, np.uint64)
         np.cumsum(self._values[raw] * self._powers[: len(raw)], out=sums[1:])

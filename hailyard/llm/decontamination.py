@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.llm.common import NOT_ALPHANUMERIC, Words, groups_of, utf8, written
+from hailyard.llm.common import NOT_ALPHANUMERIC, Words, groups_of, map_texts, utf8, written
 
 WINDOW_WORDS = 13
 # Windows in one broadcast set, at 100 to 200 bytes each.
@@ -133,7 +133,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for k in range(blocks):
         rows = windows.where(F.pmod("hash", F.lit(blocks)) == k).collect()
         scan = _scan(spark.sparkContext.broadcast(_WindowSet([tuple(row) for row in rows])), keep_text=k < blocks - 1)
-        frame = frame.mapInArrow(scan, frame.schema)
+        frame = map_texts(frame, scan, frame.schema)
         if k < blocks - 1:
             frame = written(frame, "scanned")
     return frame.select(F.col("id").alias("doc_id"), "n_words", "spans", "items")

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.llm.common import BROADCAST_IDS, WHITE_SPACE, Words, groups_of, mixed, utf8, written
+from hailyard.llm.common import BROADCAST_IDS, WHITE_SPACE, Words, groups_of, map_texts, mixed, utf8, written
 from hailyard.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -134,7 +134,8 @@ def _tile_links(percent: int):
             has = np.zeros((len(ids), min(4096, int(column[-1]) + 1 - at)), np.float32)
             has[owner[lo:hi], column[lo:hi] - at] = 1
             common += has @ has.T
-        alike = 100.0 * common >= percent * (sizes[:, None] + sizes[None, :] - common.astype(np.float64))
+        common = common.astype(np.float64)
+        alike = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
         a, b = np.nonzero(alike & (components[:, None] < components[None, :]))
         joined = np.unique(np.stack([components[a], components[b]], axis=1), axis=0).reshape(-1, 2)
         return pa.table({"id": joined[:, 1], "leader": joined[:, 0]})
@@ -173,7 +174,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, id_column: str = "
     """
     source = docs.select(F.col(f"`{id_column}`").cast("long").alias("id"), utf8(F.col(f"`{text_column}`")).alias("text"))
     sketches = written(
-        source.mapInArrow(_sketches(percent), "id long, n_shingles long, set_a long, set_b long, buckets array<long>"), "sketches"
+        map_texts(source, _sketches(percent), "id long, n_shingles long, set_a long, set_b long, buckets array<long>"), "sketches"
     )
     usable = sketches.where("id IS NOT NULL AND n_shingles > 0")
     key = ["n_shingles", "set_a", "set_b"]
@@ -185,7 +186,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, id_column: str = "
     wanted = written(members.select("id").distinct(), "wanted")
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
-    sets = written(source.join(wanted, "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"), "sets")
+    sets = written(map_texts(source.join(wanted, "id", "left_semi"), _sets, "id long, shingles array<long>"), "sets")
 
     links = _confirmed(members.where("id <> leader").select("id", "leader").distinct(), sets, percent)
     components = connected_components(links)

@@ -9,11 +9,12 @@ under every capacity.
 from __future__ import annotations
 
 import os
+import string
 import zlib
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.llm.common import WHITE_SPACE, Words, groups_of, utf8, written
+from hailyard.llm.common import WHITE_SPACE, Words, groups_of, map_texts, utf8, written
 
 END_OF_DOCUMENT = 0
-# Words whose ids a Python worker remembers, at about 200 bytes each.
-REMEMBERED_WORDS = 600_000
+# Words whose ids a Python worker remembers.
+REMEMBERED_WORDS = 1_000_000
+LETTERS = string.ascii_letters.encode()
+PUNCTUATION = string.punctuation.replace("'", "").encode()  # an apostrophe may belong to the letters after it
 # Pieces packed by one task; more pack slightly denser, and take longer by the square.
 PIECES_PER_TASK = 20_000
 # Weights of tokens, documents and attention cost when sequences are compared.
@@ -45,9 +48,11 @@ class Capacity:
 
 
 class WordTokenizer:
-    """Token ids of whole texts for a tokenizer that drops white space.
+    """Token ids of whole texts for a tokenizer that drops white space, ignores the case of
+    A-Z and splits letters from punctuation.
 
-    Each new word is encoded once and its ids are remembered as packed 32-bit numbers.
+    So texts fall into short words that recur. Each is encoded once and remembered by its
+    64-bit hash, in arrays of about 40 bytes a word.
     """
 
     def __init__(self, definition: str):
@@ -55,25 +60,61 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, bytes] = {}
+        self.hashes = np.zeros(0, np.uint64)  # in rising order; the other arrays have one entry for each
+        self.begins, self.sizes, self.used = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
+        self.flat = np.zeros(0, np.uint32)
+
+    def _encoded(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def require_plain_words(self) -> None:
+        """Fail for a tokenizer that doesn't split texts as this class does."""
+        whole, parts = self._encoded(["Ab, (cD)\n--ef.'s \"It's\"", "ab , ( cd ) -- ef .'s \" it's \""])
+        if whole != parts:
+            raise ValueError("the tokenizer must drop white space, ignore case and split letters from punctuation")
+
+    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each hash is, or would be, among the remembered ones; and whether it is there."""
+        places = np.searchsorted(self.hashes, hashes)
+        known = places < len(self.hashes)
+        known[known] = self.hashes[places[known]] == hashes[known]
+        return places, known
+
+    def _ids_at(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words at these places in one array, and where each word's ids end there."""
+        sizes = self.sizes[places]
+        ends = np.cumsum(sizes)
+        return self.flat[np.repeat(self.begins[places] - ends + sizes, sizes) + np.arange(sizes.sum())], ends
+
+    def _keep_used(self) -> None:
+        """Forget the words that weren't seen again, or all of them if those are few."""
+        keep = np.flatnonzero(self.used)
+        keep = keep if len(keep) <= REMEMBERED_WORDS // 2 else keep[:0]
+        self.flat, ends = self._ids_at(keep)
+        self.hashes, self.sizes = self.hashes[keep], self.sizes[keep]
+        self.begins, self.used = ends - self.sizes, np.zeros(len(keep), bool)
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        ids = self._encoded([word.decode("utf-8", "replace") for word in words])
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        places = np.searchsorted(self.hashes, hashes)
+        self.begins = np.insert(self.begins, places, len(self.flat) + np.cumsum(sizes) - sizes)
+        self.flat = np.append(self.flat, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum())))
+        self.sizes, self.used = np.insert(self.sizes, places, sizes), np.insert(self.used, places, False)
+        self.hashes = np.insert(self.hashes, places, hashes)
 
     def ids(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         for start, end in groups_of(texts):
-            words = Words(texts[start:end], WHITE_SPACE, fold=False)
-            _, at, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-            distinct = [words.word(i) for i in at.tolist()]
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
-            new = [word for word in distinct if word not in self.known]
-            encoded = self.tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word in new], add_special_tokens=False)
-            self.known.update(zip(new, (array("I", e.ids).tobytes() for e in encoded), strict=True))
-            found = [self.known[word] for word in distinct]
-            sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-            flat = np.frombuffer(b"".join(found), np.uint32)
-            begins = np.cumsum(sizes) - sizes
-            lengths = sizes[inverse]
-            ends = np.cumsum(lengths)
-            ids = flat[np.repeat(begins[inverse] - ends + lengths, lengths) + np.arange(lengths.sum())]
+            words = Words(texts[start:end], WHITE_SPACE, apart=(LETTERS, PUNCTUATION))
+            hashes, at, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
+            if len(self.hashes) > REMEMBERED_WORDS:
+                self._keep_used()
+            places, known = self._places(hashes)
+            self.used[places[known]] = True
+            if not known.all():
+                self._learn(hashes[~known], [words.word(i) for i in at[~known].tolist()])
+                places, _ = self._places(hashes)
+            ids, ends = self._ids_at(places[inverse])
             bounds = np.concatenate([[0], ends])[words.first]
             for first, last in zip(bounds[:-1], bounds[1:], strict=True):
                 yield ids[first:last]
@@ -91,10 +132,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, tokens: int = 2048) -> Da
     A document's ids end with id 0, so a null or empty text is one piece of length
     one. Returns doc_id, piece (from 0), start, length and the CRC-32 of the ids as
     little-endian unsigned 32-bit numbers. The file is read where the job starts and
-    sent to the executors. It must belong to a tokenizer that drops white space.
+    sent to the executors. It must belong to a tokenizer of the kind `WordTokenizer` names.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        text = file.read()
+    WordTokenizer(text).require_plain_words()
+    definition = docs.sparkSession.sparkContext.broadcast(text)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _worker_tokenizer(definition.value)
@@ -114,7 +157,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, tokens: int = 2048) -> Da
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     source = docs.select("doc_id", utf8(F.col("text")).alias("text"))
-    return source.mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
+    return map_texts(source, cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
 
 
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:

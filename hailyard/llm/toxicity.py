@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.llm.common import NOT_ALPHABETIC, Words, groups_of, utf8, written
+from hailyard.llm.common import NOT_ALPHABETIC, Words, groups_of, map_texts, utf8, written
 
 # Labelled documents that the model is fitted on: those with the lowest hash of their id.
 TRAINING_DOCUMENTS = 20_000
@@ -251,7 +251,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     sample = written(texts.join(chosen, "id").select("toxic", "text"), "labelled")
     toxic_rows, rows = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     counts = written(
-        sample.mapInArrow(_term_counts, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")),
+        map_texts(sample, _term_counts, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")),
         "terms",
     )
     weight = F.log((F.col("toxic") + 0.5) / (toxic_rows + 1)) - F.log((F.col("clean") + 0.5) / (rows - toxic_rows + 1))
@@ -268,8 +268,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     model = _lexicon(best.collect())
     ordinary = counts.where("clean > 0 AND endswith(term, '$')").select("term").mapInArrow(_resembling(model), "word string")
     model.ordinary = {row.word for row in ordinary.collect()}
-    measured = sample.mapInArrow(
-        _per_document(model, lambda x: pa.array([*x], pa.list_(pa.float64())), ["toxic", "features"]), "toxic int, features array<double>"
+    measured = map_texts(
+        sample, _per_document(model, lambda x: pa.array([*x], pa.list_(pa.float64())), ["toxic", "features"]), "toxic int, features array<double>"
     )
     fitted = measured.collect()
     if fitted:
@@ -285,4 +285,4 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     scores = _per_document(model, lambda x: pa.array(1 / (1 + np.exp(-np.clip(x @ model.coefficients, -30, 30)))), ["doc_id", "score"])
     source = docs.select("doc_id", utf8(F.col("text")).alias("text"))
-    return source.mapInArrow(scores, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+    return map_texts(source, scores, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
