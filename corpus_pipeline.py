@@ -9,6 +9,7 @@ executor repeats one stage at most.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,21 +20,37 @@ from hailyard.llm.common import without, written
 TOXIC_FROM = 0.3
 
 
+def _without(docs: DataFrame, unwanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`docs` without the rows whose numbers `unwanted` returns, columns unchanged.
+
+    Every row is numbered and judged as a document of its own, so a null or repeated
+    doc_id neither saves a row nor takes other rows with it.
+    """
+    rows = written(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "rows")
+    numbers = unwanted(rows.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text")))
+    return without(rows, numbers.select("doc_id"), "number").select("row.*")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that the model, learned from the corpus's labels, finds toxic."""
-    scores = toxicity.toxicity_scores(docs, jobs.trained_toxicity(spark, source_dir))
-    return without(docs, scores.where(F.col("score") >= TOXIC_FROM).select("doc_id"))
+    model = jobs.trained_toxicity(spark, source_dir)
+    return _without(docs, lambda rows: toxicity.toxicity_scores(rows, model).where(F.col("score") >= TOXIC_FROM))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group linked by overlaps of 80 % or more."""
-    return without(docs, near_duplicates.near_duplicate_groups(docs, percent=80).where("NOT kept").select("doc_id"))
+    """Keep one document, the first one stored, of each group linked by overlaps of 80 % or more."""
+    return _without(docs, lambda rows: near_duplicates.near_duplicate_groups(rows, percent=80).where("NOT kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
-    hits = decontamination.benchmark_hits(docs, spark.read.parquet(f"{source_dir.rstrip('/')}/benchmark.parquet"))
-    return without(docs, hits.where(decontamination.is_contaminated(hits)).select("doc_id"))
+    benchmark = spark.read.parquet(f"{source_dir.rstrip('/')}/benchmark.parquet")
+
+    def contaminated(rows: DataFrame) -> DataFrame:
+        hits = decontamination.benchmark_hits(rows, benchmark)
+        return hits.where(decontamination.is_contaminated(hits))
+
+    return _without(docs, contaminated)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
