@@ -110,13 +110,17 @@ class Words:
         flags = np.zeros(len(raw) + 2, np.int8)
         flags[1:-1] = inside[raw]
         edges = np.flatnonzero(np.diff(flags))
-        self.starts, self.ends = edges[::2], edges[1::2]
+        starts, ends = edges[::2], edges[1::2]
         if apart:
             kinds = np.zeros(256, np.int8)
             kinds[list(apart[0])], kinds[list(apart[1])] = 1, 2
             kinds = kinds[raw]
             cuts = np.flatnonzero(kinds[1:] + kinds[:-1] == 3) + 1
-            self.starts, self.ends = np.sort(np.append(self.starts, cuts)), np.sort(np.append(self.ends, cuts))
+            starts, ends = np.sort(np.append(starts, cuts)), np.sort(np.append(ends, cuts))
+        self._measure(texts, raw, starts, ends)
+
+    def _measure(self, texts: list[bytes], raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        self.starts, self.ends = starts, ends
         self._grow(len(raw) + 1)
         sums = np.zeros(len(raw) + 1, np.uint64)
         np.cumsum(self._values[raw] * self._powers[: len(raw)], out=sums[1:])
@@ -143,3 +147,62 @@ class Words:
 
     def word(self, index: int) -> bytes:
         return self.data[self.starts[index] : self.ends[index]]
+
+
+def ragged(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The indexes begins[i], begins[i] + 1, ... of each run of sizes[i], one run after the other."""
+    ends = np.cumsum(sizes)
+    return np.repeat(begins - ends + sizes, sizes) + np.arange(int(sizes.sum()))
+
+
+class WordMemory:
+    """What `compute` finds for each distinct word, remembered by the word's 64-bit hash.
+
+    `compute` takes a list of words and returns columns: the values of all words in one
+    flat array, and how many of them each word has. Beyond `limit` words, those that
+    weren't seen again are forgotten.
+    """
+
+    def __init__(self, compute: Callable[[list[bytes]], list[tuple[np.ndarray, np.ndarray]]], limit: int):
+        self.compute, self.limit = compute, limit
+        self.hashes, self.used = np.zeros(0, np.uint64), np.zeros(0, bool)  # by rising hash
+        self.columns = [(values, sizes, sizes) for values, sizes in compute([])]  # values, begins and sizes
+
+    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each hash is, or would be, among the remembered ones; and whether it is there."""
+        places = np.searchsorted(self.hashes, hashes)
+        known = places < len(self.hashes)
+        known[known] = self.hashes[places[known]] == hashes[known]
+        return places, known
+
+    def _forget(self) -> None:
+        keep = np.flatnonzero(self.used)
+        keep = keep if len(keep) <= self.limit // 2 else keep[:0]
+        self.hashes, self.used = self.hashes[keep], np.zeros(len(keep), bool)
+        for k, (values, begins, sizes) in enumerate(self.columns):
+            sizes = sizes[keep]
+            self.columns[k] = values[ragged(begins[keep], sizes)], np.cumsum(sizes) - sizes, sizes
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        places = np.searchsorted(self.hashes, hashes)
+        for k, (new, count) in enumerate(self.compute(words)):
+            values, begins, sizes = self.columns[k]
+            begins = np.insert(begins, places, len(values) + np.cumsum(count) - count)
+            self.columns[k] = np.append(values, new), begins, np.insert(sizes, places, count)
+        self.hashes, self.used = np.insert(self.hashes, places, hashes), np.insert(self.used, places, False)
+
+    def look_up(self, words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each column, the values of all words in their order, and where those of each text begin and end."""
+        hashes, at, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) > self.limit:
+            self._forget()
+        places, known = self._places(hashes)
+        self.used[places[known]] = True
+        if not known.all():
+            self._learn(hashes[~known], [words.word(i) for i in at[~known].tolist()])
+            places, _ = self._places(hashes)
+        found, places = [], places[inverse]
+        for values, begins, sizes in self.columns:
+            counts = sizes[places]
+            found.append((values[ragged(begins[places], counts)], np.concatenate([[0], np.cumsum(counts)])[words.first]))
+        return found

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailyard.llm import decontamination, language_id, language_model, near_duplicates, packing, secret_scan, toxicity, url_filter, vector_search, warc_bundles
+from hailyard.llm import decontamination, language_id, language_model, near_duplicates, packing, repeated_passages, secret_scan, token_alignment, toxicity, url_filter, vector_search, warc_bundles
 from hailyard.llm.common import is_held_out, written
 
 # Rules of the url filter: host and path, and the verdict for what they fit.
@@ -113,3 +113,22 @@ def document_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def deduplicated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove from every document the passages of 13 words or more that an earlier one holds too."""
+    cut = repeated_passages.without_repeats(_table(spark, source_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align a byte-level and a piece tokenizer over every document and count their links in the corpus.
+
+    The tokenizers are `byte_bpe_50k.json` and `piece_bpe_32k.model` in `tokenizer_dir`, by
+    default in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = token_alignment.aligned_documents(_table(spark, source_dir, "documents"), *files)
+    n_links = F.col("n_groups").alias("n_links")  # one link ends each group
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", n_links, "n_best", "count_sum", "groups_sha256")

@@ -22,10 +22,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.llm.common import WHITE_SPACE, Words, groups_of, map_texts, utf8, written
+from hailyard.llm.common import WHITE_SPACE, WordMemory, Words, groups_of, map_texts, utf8, written
 
 END_OF_DOCUMENT = 0
-# Words whose ids a Python worker remembers.
+# Words whose ids a Python worker remembers, at about 40 bytes each.
 REMEMBERED_WORDS = 1_000_000
 LETTERS = string.ascii_letters.encode()
 PUNCTUATION = string.punctuation.replace("'", "").encode()  # an apostrophe may belong to the letters after it
@@ -51,8 +51,7 @@ class WordTokenizer:
     """Token ids of whole texts for a tokenizer that drops white space, ignores the case of
     A-Z and splits letters from punctuation.
 
-    So texts fall into short words that recur. Each is encoded once and remembered by its
-    64-bit hash, in arrays of about 40 bytes a word.
+    So texts fall into short words that recur, and each is encoded once.
     """
 
     def __init__(self, definition: str):
@@ -60,62 +59,25 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.hashes = np.zeros(0, np.uint64)  # in rising order; the other arrays have one entry for each
-        self.begins, self.sizes, self.used = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
-        self.flat = np.zeros(0, np.uint32)
+        self.memory = WordMemory(self._word_ids, REMEMBERED_WORDS)
 
     def _encoded(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word_ids(self, words: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+        ids = self._encoded([word.decode("utf-8", "replace") for word in words])
+        return [(np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64))]
+
     def require_plain_words(self) -> None:
         """Fail for a tokenizer that doesn't split texts as this class does."""
         whole, parts = self._encoded(["Ab, (cD)\n--ef.'s \"It's\"", "ab , ( cd ) -- ef .'s \" it's \""])
         if whole != parts:
             raise ValueError("the tokenizer must drop white space, ignore case and split letters from punctuation")
 
-    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each hash is, or would be, among the remembered ones; and whether it is there."""
-        places = np.searchsorted(self.hashes, hashes)
-        known = places < len(self.hashes)
-        known[known] = self.hashes[places[known]] == hashes[known]
-        return places, known
-
-    def _ids_at(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the words at these places in one array, and where each word's ids end there."""
-        sizes = self.sizes[places]
-        ends = np.cumsum(sizes)
-        return self.flat[np.repeat(self.begins[places] - ends + sizes, sizes) + np.arange(sizes.sum())], ends
-
-    def _keep_used(self) -> None:
-        """Forget the words that weren't seen again, or all of them if those are few."""
-        keep = np.flatnonzero(self.used)
-        keep = keep if len(keep) <= REMEMBERED_WORDS // 2 else keep[:0]
-        self.flat, ends = self._ids_at(keep)
-        self.hashes, self.sizes = self.hashes[keep], self.sizes[keep]
-        self.begins, self.used = ends - self.sizes, np.zeros(len(keep), bool)
-
-    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
-        ids = self._encoded([word.decode("utf-8", "replace") for word in words])
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        places = np.searchsorted(self.hashes, hashes)
-        self.begins = np.insert(self.begins, places, len(self.flat) + np.cumsum(sizes) - sizes)
-        self.flat = np.append(self.flat, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum())))
-        self.sizes, self.used = np.insert(self.sizes, places, sizes), np.insert(self.used, places, False)
-        self.hashes = np.insert(self.hashes, places, hashes)
-
     def ids(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         for start, end in groups_of(texts):
             words = Words(texts[start:end], WHITE_SPACE, apart=(LETTERS, PUNCTUATION))
-            hashes, at, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-            if len(self.hashes) > REMEMBERED_WORDS:
-                self._keep_used()
-            places, known = self._places(hashes)
-            self.used[places[known]] = True
-            if not known.all():
-                self._learn(hashes[~known], [words.word(i) for i in at[~known].tolist()])
-                places, _ = self._places(hashes)
-            ids, ends = self._ids_at(places[inverse])
-            bounds = np.concatenate([[0], ends])[words.first]
+            [(ids, bounds)] = self.memory.look_up(words)
             for first, last in zip(bounds[:-1], bounds[1:], strict=True):
                 yield ids[first:last]
 
