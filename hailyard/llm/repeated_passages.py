@@ -21,14 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.llm.common import WHITE_SPACE, Words, groups_of, map_texts, ragged, utf8, written
+from hailyard.llm.common import WHITE_SPACE, Words, groups_of, map_texts, ragged, utf8
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
 # Texts whose windows one task matches at a time, in bytes; they take about twice that as hashes.
 BUCKET_BYTES = 8 << 20
-# Up to so many repeats (about 20 bytes each) are sent to every executor rather than shuffling texts.
-BROADCAST_REPEATS = 1_000_000
 
 
 def _smallest_holder(windows: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -162,8 +160,5 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     text = utf8(F.col("text"))
     source = docs.select(F.col("doc_id").cast("long").alias("id"), F.hash(text).alias("part"), text.alias("text"))
-    repeats = written(repeated_passages(source), "repeats")
-    if (repeats.agg(F.sum(F.size("repeats"))).first()[0] or 0) <= BROADCAST_REPEATS:
-        repeats = F.broadcast(repeats)
-    joined = source.join(repeats, ["id", "part"], "left").select("id", "text", "repeats")
+    joined = source.join(repeated_passages(source), ["id", "part"], "left").select("id", "text", "repeats")
     return map_texts(joined, _cut, "doc_id long, n_words long, n_removed long, kept binary")
