@@ -17,7 +17,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -68,14 +68,14 @@ class SpacedWords(Words):
         self._measure(texts, raw, starts, np.setdiff1d(ends, begins[sizes > 0]))
 
 
-def common_groups(a_ids: list[int], a_sizes: list[int], b_ids: list[int], b_sizes: list[int]) -> Iterator[tuple[int, list[int], list[int]]]:
-    """The groups between ends that both token lists have: the end, in bytes, and both slices of ids."""
-    a_index = {end: i for i, end in enumerate(accumulate(a_sizes), 1)}
-    b_index = {end: i for i, end in enumerate(accumulate(b_sizes), 1)}
+def common_groups(a_ends: list[int], b_ends: list[int]) -> Iterator[tuple[int, slice, slice]]:
+    """The groups between ends that both token lists have: the end, in bytes, and both slices of tokens."""
+    a_index = {end: i for i, end in enumerate(a_ends, 1)}
+    b_index = {end: i for i, end in enumerate(b_ends, 1)}
     a_from = b_from = 0
     for end in sorted(a_index.keys() & b_index.keys()):
         a_to, b_to = a_index[end], b_index[end]
-        yield end, a_ids[a_from:a_to], b_ids[b_from:b_to]
+        yield end, slice(a_from, a_to), slice(b_from, b_to)
         a_from, b_from = a_to, b_to
 
 
@@ -105,24 +105,29 @@ class Aligner:
         texts = [word.decode("utf-8", "replace") for word in words]
         a_lists = [e.ids for e in self.byte_level.encode_batch_fast(texts, add_special_tokens=False)]
         b_lists = self.pieces.encode([text[1:] for text in texts], num_threads=1)
-        counts, a_links, b_links, links, groups = [], [], [], [], []
-        for word, a, b in zip(words, a_lists, b_lists, strict=True):
-            a_tokens, b_tokens = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            whole = b"".join(a_tokens) == word == b"".join(b_tokens)
-            counts += (len(a), len(b)) if whole else (-1, -1)
-            found, before = [], len(a_links)
-            for _, a_group, b_group in common_groups(a, map(len, a_tokens), b, map(len, b_tokens)) if whole else ():
-                a_links.append(a_group[-1])
-                b_links.append(b_group[-1])
-                found.append(f"{','.join(map(str, a_group))}|{','.join(map(str, b_group))};")
-            links.append(len(a_links) - before)
-            groups.append("".join(found).encode())
-        n_links = np.array(links, np.int64)
+        a_sizes, b_sizes = np.fromiter(map(len, a_lists), np.int64, len(words)), np.fromiter(map(len, b_lists), np.int64, len(words))
+        whole = np.ones(len(words), bool)
+        for k, (word, a, b) in enumerate(zip(words, a_lists, b_lists, strict=True)):
+            if not b"".join([self.a_bytes[i] for i in a]) == word == b"".join([self.b_bytes[i] for i in b]):
+                whole[k], a_lists[k], b_lists[k] = False, [], []
+        a, b = [*chain.from_iterable(a_lists)], [*chain.from_iterable(b_lists)]
+        a_names, b_names = [*map(str, a)], [*map(str, b)]
+        a_links, b_links, ends, groups = [], [], [], []
+        for end, of_a, of_b in common_groups(accumulate(len(self.a_bytes[i]) for i in a), accumulate(len(self.b_bytes[i]) for i in b)):
+            ends.append(end)
+            a_links.append(a[of_a.stop - 1])
+            b_links.append(b[of_b.stop - 1])
+            groups.append(f"{','.join(a_names[of_a])}|{','.join(b_names[of_b])};")
+        # All words end where tokens of both end, so the groups of one word follow each other.
+        word_ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) * whole)
+        upto = np.searchsorted(np.array(ends, np.int64), word_ends, side="right")
+        text_ends = np.cumsum([0, *map(len, groups)])[upto]
+        counts, n_links = np.where(whole, [a_sizes, b_sizes], -1).T.ravel(), np.diff(upto, prepend=0)
         return [
-            (np.array(counts, np.int64), np.full(len(words), 2)),
+            (counts, np.full(len(words), 2)),
             (np.array(a_links, np.int32), n_links),
             (np.array(b_links, np.int32), n_links),
-            (np.frombuffer(b"".join(groups), np.uint8), np.fromiter(map(len, groups), np.int64, len(groups))),
+            (np.frombuffer("".join(groups).encode(), np.uint8), np.diff(text_ends, prepend=0)),
         ]
 
     def documents(self, texts: list[bytes]) -> Iterator[tuple[int, int, str, np.ndarray, np.ndarray]]:
