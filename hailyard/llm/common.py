@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from hailyard.sources.warehouse import shared_folder
 
-# Texts are hashed in groups of about this many bytes, so that working arrays stay small.
-GROUP_BYTES = 1 << 20
+# Texts are hashed in groups of about this many bytes; working arrays take some 50 times as much.
+GROUP_BYTES = 1 << 18
+# The same where each group's new words are added to a large memory, which small groups would do too often.
+LARGE_GROUP_BYTES = 1 << 20
 
 # Whole texts go to Python workers in batches of about this many bytes; a longer text is a batch of its own.
 BATCH_BYTES = 4 << 20
@@ -74,11 +76,11 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def groups_of(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive texts of about GROUP_BYTES each; a longer text stands alone."""
+def groups_of(texts: list[bytes], group_bytes: int = GROUP_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive texts of about so many bytes each; a longer text stands alone."""
     start, size = 0, 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > GROUP_BYTES:
+        if size and size + len(text) > group_bytes:
             yield start, i
             start, size = i, 0
         size += len(text) + 1

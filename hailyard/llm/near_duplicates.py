@@ -29,7 +29,7 @@ from hailyard.llm.components import connected_components
 SHINGLE_WORDS = 5
 MISSED = 1 / 50_000
 # A tile holds two blocks, each of at most about this many documents and shingles.
-BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1024, 2_000_000
+BLOCK_DOCUMENTS, BLOCK_SHINGLES = 512, 500_000
 
 
 def bands_for(percent: int) -> tuple[int, int]:
@@ -134,8 +134,8 @@ def _tile_links(percent: int):
             has = np.zeros((len(ids), min(4096, int(column[-1]) + 1 - at)), np.float32)
             has[owner[lo:hi], column[lo:hi] - at] = 1
             common += has @ has.T
-        common = common.astype(np.float64)
-        alike = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+        # 100 * common >= percent * union, with the union written out
+        alike = np.multiply(common, 100 + percent, dtype=np.float64) >= percent * (sizes[:, None] + sizes[None, :])
         a, b = np.nonzero(alike & (components[:, None] < components[None, :]))
         joined = np.unique(np.stack([components[a], components[b]], axis=1), axis=0).reshape(-1, 2)
         return pa.table({"id": joined[:, 1], "leader": joined[:, 0]})

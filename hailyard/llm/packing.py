@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.llm.common import WHITE_SPACE, WordMemory, Words, groups_of, map_texts, utf8, written
+from hailyard.llm.common import LARGE_GROUP_BYTES, WHITE_SPACE, WordMemory, Words, groups_of, map_texts, utf8, written
 
 END_OF_DOCUMENT = 0
 # Words whose ids a Python worker remembers, at about 40 bytes each.
@@ -59,6 +59,8 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        # Names of tokens such as <|endoftext|>, which must stay in one piece and in their own case.
+        self.named = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.memory = WordMemory(self._word_ids, REMEMBERED_WORDS)
 
     def _encoded(self, texts: list[str]) -> list[list[int]]:
@@ -75,8 +77,10 @@ class WordTokenizer:
             raise ValueError("the tokenizer must drop white space, ignore case and split letters from punctuation")
 
     def ids(self, texts: list[bytes]) -> Iterator[np.ndarray]:
-        for start, end in groups_of(texts):
+        for start, end in groups_of(texts, LARGE_GROUP_BYTES):
             words = Words(texts[start:end], WHITE_SPACE, apart=(LETTERS, PUNCTUATION))
+            if any(name in words.data for name in self.named):
+                words = Words(texts[start:end], WHITE_SPACE, fold=False)
             [(ids, bounds)] = self.memory.look_up(words)
             for first, last in zip(bounds[:-1], bounds[1:], strict=True):
                 yield ids[first:last]

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.llm.common import WHITE_SPACE, Words, groups_of, map_texts, ragged, utf8
+from hailyard.llm.common import LARGE_GROUP_BYTES, WHITE_SPACE, Words, groups_of, map_texts, ragged, utf8
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
@@ -64,7 +64,7 @@ def _anchored(buckets: int):
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, ids, parts = batch.column(2).to_pylist(), batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            for start, end in groups_of(texts):
+            for start, end in groups_of(texts, LARGE_GROUP_BYTES):
                 words = Words(texts[start:end], WHITE_SPACE, fold=False)
                 windows = words.windows(WINDOW_WORDS)
                 text = np.repeat(np.arange(end - start), np.diff(words.first))[: len(windows)]

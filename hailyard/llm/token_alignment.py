@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.llm.common import WordMemory, Words, groups_of, map_texts, utf8, written
+from hailyard.llm.common import LARGE_GROUP_BYTES, WordMemory, Words, groups_of, map_texts, utf8, written
 
 # Words whose alignment a Python worker remembers, at about 120 bytes each.
 REMEMBERED_WORDS = 400_000
@@ -132,7 +132,7 @@ class Aligner:
 
     def documents(self, texts: list[bytes]) -> Iterator[tuple[int, int, str, np.ndarray, np.ndarray]]:
         """Per text: both token counts, the hash of its groups and the linked ids; nothing if the bytes differ."""
-        for start, end in groups_of(texts):
+        for start, end in groups_of(texts, LARGE_GROUP_BYTES):
             spaced = [b" " + text if text else b"" for text in texts[start:end]]
             (counts, c), (a, i), (b, _), (groups, g) = self.memory.look_up(SpacedWords(spaced))
             for k in range(end - start):

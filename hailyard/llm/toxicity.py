@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.llm.common import NOT_ALPHABETIC, Words, groups_of, map_texts, utf8, written
+from hailyard.llm.common import NOT_ALPHABETIC, WordMemory, Words, groups_of, map_texts, utf8, written
 
 # Labelled documents that the model is fitted on: those with the lowest hash of their id.
 TRAINING_DOCUMENTS = 20_000
@@ -30,6 +30,8 @@ MIN_EVIDENCE = 10
 # Prefixes of these lengths are tried as stems.
 STEM_LETTERS = range(3, 11)
 CONTEXT_WORDS = 8
+# Words whose matches a task remembers, at about 45 bytes each.
+REMEMBERED_WORDS = 300_000
 QUOTED_WEIGHT = 0.25
 _REPORTING = re.compile(rb"\b(said|says|quote[ds]?|quoting|called|wrote|writes|reported|the (word|term|phrase|insult))\b")
 _QUOTES = re.compile("\"|“|”|„|«|»".encode())
@@ -129,27 +131,31 @@ class ToxicityModel:
     ordinary: set[str] = field(default_factory=set)
     coefficients: np.ndarray = field(default_factory=lambda: np.array([-3.0, 0.0, 0.0, 0.0]))
 
-    def features(self, texts: list[bytes], automaton: TermAutomaton, known: dict[int, tuple[int, int] | None]) -> np.ndarray:
+    def matches(self) -> WordMemory:
+        """For each word the term that it matches and its edits, or -1 and 0."""
+        automaton = TermAutomaton(self.words, self.stems)
+
+        def match(words: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+            texts = (word.decode("utf-8", "replace").lower() for word in words)
+            found = [(None if text in self.ordinary else automaton.match(text)) or (-1, 0) for text in texts]
+            return [(np.array(found, np.int32).ravel(), np.full(len(words), 2))]
+
+        return WordMemory(match, REMEMBERED_WORDS)
+
+    def features(self, texts: list[bytes], memory: WordMemory) -> np.ndarray:
         """Per text: 1, and logarithms of the hits' weight, their density and the number of terms."""
         out = np.zeros((len(texts), 4))
         out[:, 0] = 1
         for start, end in groups_of(texts):
             words = Words(texts[start:end], NOT_ALPHABETIC)
-            hashes, at, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-            if len(known) > 300_000:
-                known.clear()
-            matches = []
-            for value, i in zip(hashes.tolist(), at.tolist(), strict=True):
-                if value not in known:
-                    word = words.word(i).decode("utf-8", "replace").lower()
-                    known[value] = None if word in self.ordinary else automaton.match(word)
-                matches.append(known[value])
-            hits = np.flatnonzero(np.array([m is not None for m in matches], bool)[inverse])
+            [(matches, _)] = memory.look_up(words)
+            matches = matches.reshape(-1, 2)
+            hits = np.flatnonzero(matches[:, 0] >= 0)
             owners = np.searchsorted(words.first, hits, side="right") - 1
             total, terms = np.zeros(end - start), [set() for _ in range(end - start)]
             quoted = _is_quoted(words, owners, hits)
             for k, i, inside in zip(owners.tolist(), hits.tolist(), quoted.tolist(), strict=True):
-                term, edits = matches[inverse[i]]
+                term, edits = matches[i].tolist()
                 total[k] += self.weights[term] * 0.7**edits * (QUOTED_WEIGHT if inside or _is_reported(words, k, i) else 1)
                 terms[k].add(term)
             out[start:end, 1] = np.log1p(total)
@@ -229,9 +235,9 @@ def _resembling(model: ToxicityModel):
 
 def _per_document(model: ToxicityModel, result, names: list[str]):
     def per_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, known = TermAutomaton(model.words, model.stems), {}
+        memory = model.matches()
         for batch in batches:
-            features = model.features(batch.column("text").to_pylist(), automaton, known)
+            features = model.features(batch.column("text").to_pylist(), memory)
             yield pa.RecordBatch.from_arrays([batch.column(0), result(features)], names)
 
     return per_document

@@ -258,7 +258,7 @@ def test_quotations_of_any_length():
     model = toxicity.ToxicityModel(["grunzelig"], [], [2.0])
     long = " ".join(["word"] * 12)
     texts = ["grunzelig", f'one "{long}" grunzelig', f'one "{long} grunzelig" two', '"grunzelig" one', 'an open " mark', f"“{long}” grunzelig"]
-    found = model.features([t.encode() for t in texts], toxicity.TermAutomaton(model.words, model.stems), {})[:, 1]
+    found = model.features([t.encode() for t in texts], model.matches())[:, 1]
     assert found == pytest.approx([math.log1p(x) for x in (2, 2, 0.5, 0.5, 0, 2)])
 
 
