@@ -40,7 +40,7 @@ def round_double(x: Column, scale: int) -> Column:
     units = F.least(F.abs(x), F.lit(LARGEST)) * 10**scale
     noise = F.lit(0.5) * F.pow(F.lit(10.0), F.floor(F.log10(F.greatest(units, F.lit(0.1)))) - (DOUBLE_DIGITS - 1))
     whole = F.floor(units + 0.5 + noise)
-    return _in_units(F.when(x < 0, -whole).otherwise(whole), scale)
+    return _in_units(F.when(x < 0, -whole).when(x.isNotNull(), whole), scale)
 
 
 def _in_units(units: Column, scale: int) -> Column:
@@ -70,4 +70,4 @@ def minutes_from_seconds(seconds: Column, scale: int = 2) -> Column:
     Seconds beyond 10**15 are held there, which no stored type takes.
     """
     held = F.greatest(F.least(seconds, F.lit(10**15)), F.lit(-(10**15)))
-    return _in_units(_half_away_ratio(held * 10**scale, 60), scale)
+    return _in_units(F.when(seconds.isNotNull(), _half_away_ratio(held * 10**scale, 60)), scale)

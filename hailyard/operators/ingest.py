@@ -17,6 +17,8 @@ deduplicated: trips have no natural key, so copies cannot be told from twins.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -64,7 +66,7 @@ def ingest_rejects(trips: DataFrame) -> DataFrame:
 
 
 def landing_path(wh: Warehouse) -> str:
-    return wh.staging.rsplit("/", 1)[0] + "/trip_landing"
+    return wh.landing
 
 
 def _landing(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
@@ -116,11 +118,11 @@ def land_trips(trips: DataFrame, wh: Warehouse, run_id: int, overwrite: bool = F
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(F.col("outcome") == LOADED).alias("rows_loaded"),
     )
-    rows = tagged.withColumn("run_id", F.lit(run_id).cast("bigint"))
     if overwrite:
-        replace_table(rows, landing_path(wh), partition_by=["run_id", "outcome"])
+        replace_table(tagged.withColumn("run_id", F.lit(run_id).cast("bigint")), landing_path(wh), partition_by=["run_id", "outcome"])
     else:
-        append_table(rows, landing_path(wh), partition_by=["run_id", "outcome"])
+        # Each run writes into its own folder, so runs can load at the same time.
+        append_table(tagged, f"{landing_path(wh)}/run_id={run_id}", partition_by=["outcome"])
     metrics = obs.get
     return RunCounts(int(metrics.get("rows_read", 0) or 0), int(metrics.get("rows_loaded", 0) or 0))
 
@@ -140,10 +142,15 @@ def ingest_trips(
     doubles it; `overwrite=True` replaces staging.
     """
     seed_run_log(spark, wh.run_log, earlier_runs)
+    run_id = RunLog(spark, wh.run_log).start(dataset or os.path.basename(source.rstrip("/")))
+    return _load(spark, source, wh, run_id, overwrite)
+
+
+def _load(spark: SparkSession, source: str, wh: Warehouse, run_id: int, overwrite: bool = False, may_lack: Sequence[str] = ()) -> IngestResult:
+    """Land a started run's file and log how it ended."""
     log = RunLog(spark, wh.run_log)
-    run_id = log.start(dataset or os.path.basename(source.rstrip("/")))
     try:
-        counts = land_trips(read_trips(spark, source), wh, run_id, overwrite=overwrite)
+        counts = land_trips(read_trips(spark, source, may_lack), wh, run_id, overwrite=overwrite)
     except Exception as exc:
         log.fail(run_id, f"{type(exc).__name__}: {exc}")
         raise
@@ -151,6 +158,31 @@ def ingest_trips(
     return IngestResult(run_id, counts)
 
 
+def ingest_together(
+    spark: SparkSession, sources: dict[str, str], wh: Warehouse, earlier_runs: DataFrame | None = None, may_lack: Sequence[str] = ()
+) -> dict[str, IngestResult | Exception]:
+    """Load several trip files, given as dataset name and path, at the same time.
+
+    All runs are logged RUNNING before the first one loads. Each ends by itself: a file
+    that fails is logged FAILED, adds no rows and is returned as its exception. A file may
+    lack the columns of `may_lack`, which are then NULL.
+    """
+    seed_run_log(spark, wh.run_log, earlier_runs)
+
+    def start(dataset: str) -> int:
+        return RunLog(spark, wh.run_log).start(dataset)
+
+    def load(dataset: str, run_id: int) -> IngestResult | Exception:
+        try:
+            return _load(spark, sources[dataset], wh, run_id, may_lack=may_lack)
+        except Exception as error:
+            return error
+
+    with ThreadPoolExecutor(max_workers=max(1, len(sources))) as pool:
+        run_ids = [*pool.map(start, sources)]
+        return dict(zip(sources, pool.map(load, sources, run_ids), strict=True))
+
+
 def resume_ingest(
     spark: SparkSession,
     source: str,

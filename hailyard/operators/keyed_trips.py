@@ -37,15 +37,20 @@ def merged_trips(staged: DataFrame, delivery: DataFrame) -> DataFrame:
     return both.select("trip_ref", F.coalesce("changed", "staged").alias("trip")).select("trip_ref", "trip.*")
 
 
-def read_keyed_staging(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """trip_ref and the 25 trip columns of the current version; no rows before the first delivery."""
-    if table_exists(spark, wh.keyed_staging):
-        versions = spark.read.parquet(wh.keyed_staging)
-        committed = versions.where(F.col("run_id").isin(RunLog(spark, wh.run_log).committed_runs()))
-        newest = committed.agg(F.max("run_id")).first()[0]
-        if newest is not None:
-            return versions.where(F.col("run_id") == newest).select("trip_ref", *RAW_TRIP_COLUMNS)
-    return spark.createDataFrame([], RAW_TRIP_SCHEMA).select(F.lit(0).cast("bigint").alias("trip_ref"), "*")
+def current_version(spark: SparkSession, wh: Warehouse) -> int | None:
+    """The run whose merge is the current version; nothing before the first delivery."""
+    if not table_exists(spark, wh.keyed_staging):
+        return None
+    committed = F.col("run_id").isin(RunLog(spark, wh.run_log).committed_runs())
+    return spark.read.parquet(wh.keyed_staging).where(committed).agg(F.max("run_id")).first()[0]
+
+
+def read_keyed_staging(spark: SparkSession, wh: Warehouse, version: int | None = None) -> DataFrame:
+    """trip_ref and the 25 trip columns of a version, by default the current one; no rows before the first delivery."""
+    version = version or current_version(spark, wh)
+    if version is None:
+        return spark.createDataFrame([], RAW_TRIP_SCHEMA).select(F.lit(0).cast("bigint").alias("trip_ref"), "*")
+    return spark.read.parquet(wh.keyed_staging).where(F.col("run_id") == version).select("trip_ref", *RAW_TRIP_COLUMNS)
 
 
 def merge_delivery(

@@ -3,9 +3,9 @@
 Parquet tables accept NULLs in required columns and know no keys, so each
 rule is a job that returns its violations; an empty result means the rule
 holds. Null and domain checks are one aggregation pass per table; the
-reference check aggregates each foreign key to its distinct values before an
-anti join, so the fact is never shuffled whole; the unique check groups by
-the key with a partial aggregate per task.
+reference check aggregates the foreign keys to their distinct values before an
+anti join, so the fact is never shuffled whole; the unique check groups by a
+key only where it isn't a plain numbering.
 """
 
 from __future__ import annotations
@@ -86,19 +86,33 @@ def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames).where(F.col("null_count") > 0)
 
 
+def _runs_from_one(df: DataFrame, column: str) -> bool:
+    """Whether a column holds each whole number from 1 to the row count once, found without a shuffle.
+
+    Two sums of 64-bit hashes must be those of the numbers themselves.
+    """
+    def sums(rows: DataFrame, key: Column) -> tuple:
+        hashes = (F.sum(F.xxhash64(F.lit(salt), key.cast("bigint")).cast("decimal(38,0)")) for salt in (1, 2))
+        return tuple(rows.agg(F.count(key), *hashes).first())
+
+    found = sums(df, F.col(column))
+    return found == sums(df.sparkSession.range(1, found[0] + 1), F.col("id"))
+
+
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
-    """table_name, column_name, key_value, occurrences for key values seen twice or more."""
+    """table_name, column_name, key_value, occurrences for key values seen twice or more.
+
+    Trip ids normally run from 1 to N. They are tested for that first, and grouped by
+    value only if they don't.
+    """
     frames = []
     for name, column in UNIQUE_KEYS:
         if name not in tables:
             continue
-        dupes = (
-            tables[name]
-            .where(F.col(column).isNotNull())
-            .groupBy(column)
-            .agg(F.count(F.lit(1)).alias("occurrences"))
-            .where(F.col("occurrences") > 1)
-        )
+        rows = tables[name].where(F.col(column).isNotNull())
+        if column == "trip_id" and _runs_from_one(rows, column):
+            rows = rows.limit(0)
+        dupes = rows.groupBy(column).agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
         frames.append(
             dupes.select(
                 F.lit(name).alias("table_name"),
@@ -111,20 +125,14 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_references(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """fk_column, key_value, trip_count for fact keys with no dimension row (NULL counts as unmatched)."""
-    frames = []
-    for fk, dim_name, key in FOREIGN_KEYS:
-        used = fact.groupBy(fk).agg(F.count(F.lit(1)).alias("trip_count"))
-        known = dims[dim_name].select(F.col(key).alias(fk)).distinct()
-        missing = used.join(known, fk, "left_anti")
-        frames.append(
-            missing.select(
-                F.lit(fk).alias("fk_column"),
-                F.col(fk).cast("string").alias("key_value"),
-                F.col("trip_count").cast("bigint"),
-            )
-        )
-    return _union(frames)
+    """fk_column, key_value, trip_count for fact keys with no dimension row (NULL counts as unmatched).
+
+    All five keys are counted in one scan of the fact.
+    """
+    keys = [F.struct(F.lit(fk).alias("fk_column"), F.col(fk).cast("bigint").alias("key")) for fk, _, _ in FOREIGN_KEYS]
+    used = fact.select(F.inline(F.array(*keys))).groupBy("fk_column", "key").agg(F.count(F.lit(1)).alias("trip_count"))
+    known = _union([dims[dim].select(F.lit(fk).alias("fk_column"), F.col(key).cast("bigint").alias("key")) for fk, dim, key in FOREIGN_KEYS])
+    return used.join(known.distinct(), ["fk_column", "key"], "left_anti").select("fk_column", F.col("key").cast("string").alias("key_value"), "trip_count")
 
 
 def _domain_violations(name: str, df: DataFrame) -> dict[str, Column]:

@@ -109,6 +109,16 @@ FROM stats AS s JOIN {{dim_time}} AS t ON t.time_id = s.time_id
 ORDER BY t.hour
 """
 
+_EFFICIENCY_PER_HOUR = f"""
+SELECT {_HOUR_COLS},
+       CAST(p.total_trips AS BIGINT) AS total_trips,
+       CAST(ROUND(p.speed_sum / p.total_trips, 2) AS DECIMAL(10,2)) AS avg_speed_mph,
+       CAST(p.fast_trips AS BIGINT) AS unrealistic_speed_count,
+       CAST(ROUND(p.miles_sum / p.total_trips, 3) AS DECIMAL(10,3)) AS avg_trip_miles,
+       CAST(ROUND(p.minutes_sum / p.total_trips, 2) AS DECIMAL(10,2)) AS avg_duration_minutes
+FROM per_hour AS p JOIN {{dim_time}} AS t ON t.time_id = p.time_id
+ORDER BY t.hour"""
+
 # A trip is implausibly fast at 100 mph or more: miles / seconds * 3600 >= 100,
 # which is exactly miles * 36 >= seconds, so the count is exact. Per-trip
 # speeds are averaged in doubles: their error (about 1e-12 mph) only matters
@@ -129,14 +139,7 @@ WITH moving AS (
          SUM(trip_duration_minutes) AS minutes_sum
   FROM moving GROUP BY time_id
 )
-SELECT {_HOUR_COLS},
-       CAST(p.total_trips AS BIGINT) AS total_trips,
-       CAST(ROUND(p.speed_sum / p.total_trips, 2) AS DECIMAL(10,2)) AS avg_speed_mph,
-       CAST(p.fast_trips AS BIGINT) AS unrealistic_speed_count,
-       CAST(ROUND(p.miles_sum / p.total_trips, 3) AS DECIMAL(10,3)) AS avg_trip_miles,
-       CAST(ROUND(p.minutes_sum / p.total_trips, 2) AS DECIMAL(10,2)) AS avg_duration_minutes
-FROM per_hour AS p JOIN {{dim_time}} AS t ON t.time_id = p.time_id
-ORDER BY t.hour
+{_EFFICIENCY_PER_HOUR}
 """
 
 REVENUE_COMPONENTS_SQL = f"""
@@ -455,3 +458,36 @@ REPORT_VIEWS = {
     "v_top_dropoff_zones": (TOP_DROPOFF_ZONES_SQL, ("dim_zone",)),
     "v_location_hotspots": (LOCATION_HOTSPOTS_SQL, ("dim_zone",)),
 }
+
+# The same reports over a stored summary of the fact, which has a row for each date, hour and
+# zone pair (see `hailyard.plans.summary`): a count or sum over trips becomes a sum over its rows.
+_SUMMARISED = {
+    "COUNT(*)": "SUM(total_trips)",
+    "SUM(trip_miles)": "SUM(total_miles)",
+    "SUM(base_passenger_fare)": "SUM(total_base_fare)",
+    "SUM(tips)": "SUM(total_tips)",
+    "SUM(total_fare)": "SUM(total_revenue)",
+    "SUM(driver_pay)": "SUM(total_driver_pay)",
+    "SUM(tolls)": "SUM(total_tolls)",
+    "SUM(congestion_surcharge)": "SUM(total_congestion)",
+    "SUM(cbd_congestion_fee)": "SUM(total_cbd_fee)",
+}
+
+SUMMARY_EFFICIENCY_SQL = f"""
+WITH per_hour AS (
+  SELECT time_id, SUM(moving_trips) AS total_trips, SUM(speed_sum) AS speed_sum, SUM(fast_trips) AS fast_trips,
+         SUM(moving_miles) AS miles_sum, SUM(moving_minutes) AS minutes_sum
+  FROM {{fact}} GROUP BY time_id HAVING SUM(moving_trips) > 0
+)
+{_EFFICIENCY_PER_HOUR}
+"""
+
+
+def over_summary(view: str) -> str:
+    """The SQL of a published report that reads the summary, or for waits the counts per wait, in place of the fact."""
+    if view == "v_trip_efficiency":
+        return SUMMARY_EFFICIENCY_SQL
+    template, _ = REPORT_VIEWS[view]
+    for over_trips, over_rows in _SUMMARISED.items():
+        template = template.replace(over_trips, over_rows)
+    return template

@@ -9,6 +9,7 @@ checks, the fact join and the write all reuse one computation of them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,6 +102,13 @@ def build_star(spark: SparkSession, wh: Warehouse) -> DataFrame:
     check fails; dimensions are written before the fact, and the fact is
     stored partitioned by date_id and sorted by pickup time within a date.
     """
+    for _ in star_steps(spark, wh):
+        pass
+    return star_counts(spark, wh)
+
+
+def star_steps(spark: SparkSession, wh: Warehouse) -> Iterator[str]:
+    """The work of `build_star`, step by step: the name of each table once it is written."""
     clean = read_clean(spark, wh)
     zones = spark.read.parquet(wh.dim_zone)
     dim_date = star_ops.dim_date(clean).checkpoint()
@@ -118,10 +126,13 @@ def build_star(spark: SparkSession, wh: Warehouse) -> DataFrame:
     if found.any():
         raise star_ops.StarBuildError(f"star checks failed: {found}")
     replace_table(dim_date.orderBy("date_id").coalesce(1), wh.dim_date)
+    yield "dim_date"
     replace_table(dim_time.coalesce(1), wh.dim_time)
+    yield "dim_time"
     replace_table(dim_provider.orderBy("provider_id").coalesce(1), wh.dim_provider)
+    yield "dim_provider"
     replace_table(fact.sortWithinPartitions("date_id", "pickup_datetime", "trip_id"), wh.fact, partition_by=["date_id"])
-    return star_counts(spark, wh)
+    yield "fact_trip"
 
 
 def star_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:

@@ -15,17 +15,19 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hailyard.operators import deliveries, quality, reports
+from hailyard.operators import deliveries, fleet, quality, reports, zone_trips
 from hailyard.operators import clean as clean_ops
 from hailyard.operators import ingest as ingest_ops
 from hailyard.operators.forecast import forecast_zone_demand as zone_forecast
 from hailyard.operators.keyed_trips import merge_delivery, read_keyed_staging
 from hailyard.plans import build as build_ops
+from hailyard.plans import refresh, summary
 from hailyard.plans.derived import SourceStar
 from hailyard.plans.publish import publish_warehouse as publish
 from hailyard.plans.views import register_views as register_report_views
-from hailyard.sources.runlog import conform_run_log, open_too_long
+from hailyard.sources.runlog import RunLog, conform_run_log, open_too_long
 from hailyard.sources.runlog import latest_run as newest_run
 from hailyard.sources.trips import read_trips, read_trips_as_is
 from hailyard.sources.warehouse import Warehouse, fresh_warehouse
@@ -36,6 +38,8 @@ RANGE_START = "2026-01-10 00:00:00"
 RANGE_END = "2026-01-17 00:00:00"
 # The forecast learns from the first of these times to the second and covers the hours up to the third.
 FORECAST_START, FORECAST_CUT, FORECAST_END = datetime(2026, 1, 1), datetime(2026, 1, 25), datetime(2026, 2, 1)
+# The zone and hour of day of the lookup job.
+LOOKUP_ZONE, LOOKUP_HOUR = 132, 17
 # The time at which open runs are judged, and how long a run may take.
 STALE_AS_OF, STALE_AFTER_MINUTES = "2026-02-03 06:00:00", 24 * 60
 
@@ -130,6 +134,27 @@ def merge_late_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_keyed_staging(spark, wh)
 
 
+def parallel_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest three trip files at the same time; return their runs."""
+    s = Sources(source_dir)
+    wh = fresh_warehouse(spark, "parallel")
+    files = {"trip_records": s.trips, "trip_records_late": s.late_trips, "keyed_trips": s.keyed_trips}
+    ingest_ops.ingest_together(spark, files, wh, earlier_runs=_earlier_runs(spark, s))
+    runs = RunLog(spark, wh.run_log).current().where(F.col("dataset").isin([*files]))
+    return runs.select("dataset", "run_id", "status", "rows_read", "rows_loaded", "rejected_rows")
+
+
+def refresh_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build a star from keyed trips, merge their later changes and refresh the dates they touch; return the fact."""
+    s = Sources(source_dir)
+    wh = fresh_warehouse(spark, "refresh")
+    build_ops.load_zones(spark, s.zones, wh)
+    for source in (s.keyed_trips, s.keyed_changes):
+        merge_delivery(spark, source, wh)
+        refresh.refresh_star(spark, wh)
+    return refresh.read_fact(spark, wh)
+
+
 def latest_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """The newest run of the earlier run log, with its status and counts."""
     return newest_run(conform_run_log(_earlier_runs(spark, Sources(source_dir))))
@@ -231,6 +256,26 @@ def trips_between(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.trips_between(fact_trip(spark, source_dir), RANGE_START, RANGE_END)
 
 
+def trips_at_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the fact by hour and zone; return the trips of one zone that begin in one hour of the day."""
+    wh = fresh_warehouse(spark, "zone-trips")
+    zone_trips.write_zone_trips(fact_trip(spark, source_dir), wh.zone_trips)
+    return zone_trips.trips_at_zone(spark, wh.zone_trips, LOOKUP_ZONE, LOOKUP_HOUR)
+
+
+def report_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Summarise the month's fact, add the late delivery's; return the summary over both."""
+    s = Sources(source_dir)
+    path = fresh_warehouse(spark, "summary").root
+    for trips in (s.trips, s.late_trips):
+        summary.add_delivery(SourceStar(spark, trips, s.zones).measures, path, os.path.basename(trips))
+    date = F.make_date(F.floor(F.col("date_id") / 10000), F.floor(F.col("date_id") / 100) % 100, F.col("date_id") % 100)
+    names = [name for name, *_ in summary.SUMS]
+    return summary.read_summary(spark, path).select(
+        date.alias("full_date"), F.col("time_id").alias("hour"), "pu_location_id", "do_location_id", "total_trips", *names
+    )
+
+
 # ------------------------------------------------------------ reports
 
 
@@ -325,6 +370,24 @@ def forecast_zone_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     return zone_forecast(_star(spark, source_dir).clean_wide, FORECAST_START, FORECAST_CUT, FORECAST_END)
 
 
+def trips_in_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fleet.trips_in_progress(_star(spark, source_dir).clean_wide)
+
+
+def vehicle_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fleet.vehicle_balance(_star(spark, source_dir).clean_wide)
+
+
+def accessible_service(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fleet.accessible_service(_star(spark, source_dir).clean_wide)
+
+
+def match_late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each row of the late delivery is to the month's trips: resent, corrected or new."""
+    s = Sources(source_dir)
+    return deliveries.match_late_rows(read_trips_as_is(spark, s.trips), read_trips_as_is(spark, s.late_trips))
+
+
 def late_delivery_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(source_dir)
     first = ingest_ops.ingest_filter(read_trips(spark, s.trips))

@@ -12,18 +12,20 @@ so the SUCCESS append is the commit point of an ingest.
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hailyard.schemas import RUN_LOG_COLUMNS, RUN_LOG_FIELDS, struct
-from hailyard.sources.warehouse import append_table
 
 RUNNING = "RUNNING"
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
+_CLAIMING = threading.Lock()
 
 _EVENT_FIELDS = RUN_LOG_FIELDS + [("event_seq", T.LongType())]
 _EVENT_SCHEMA = struct(_EVENT_FIELDS)
@@ -52,7 +54,7 @@ def seed_run_log(spark: SparkSession, path: str, earlier: DataFrame | None) -> N
 
     The log is partitioned by `part`: seed rows live in `part=seed`, which a
     repeated seeding rewrites (dynamic partition overwrite), and status events
-    are appended to `part=events`. Without earlier entries only the folder is
+    are added as parts of their own, so that runs can write at the same time. Without earlier entries only the folder is
     created, so an existing log is never changed.
     """
     if earlier is None:
@@ -117,12 +119,12 @@ class RunLog:
     def _append(self, row: dict) -> None:
         seq = self._next("event_seq")
         values = [None if row.get(c) == "now" else row.get(c) for c in RUN_LOG_COLUMNS] + [seq]
-        frame = self.spark.createDataFrame([tuple(values) + ("events",)], _STORED_SCHEMA)
+        frame = self.spark.createDataFrame([tuple(values)], _EVENT_SCHEMA)
         # Wall-clock columns are stamped by Spark as zoneless local time.
         for ts in ("start_ts", "end_ts"):
             if row.get(ts) == "now":
                 frame = frame.withColumn(ts, F.localtimestamp())
-        append_table(frame.coalesce(1), self.path, partition_by=["part"])
+        frame.coalesce(1).write.parquet(f"{self.path}/part=run-{row['run_id']}-{seq}")
 
     def _state(self, run_id: int) -> dict:
         rows = self.current().where(F.col("run_id") == run_id).collect()
@@ -130,9 +132,30 @@ class RunLog:
             raise KeyError(f"no run {run_id} in the run log")
         return rows[0].asDict()
 
+    def _claim(self, run_id: int) -> bool:
+        """Create the file that stands for a run_id; false if another run has done so.
+
+        File systems such as HDFS create a file for one writer only. The local one doesn't
+        promise it, so runs of one Spark driver also take turns.
+        """
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/_claims/{run_id}")
+        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        with _CLAIMING:
+            if files.exists(path):
+                return False
+            try:
+                files.create(path, False).close()
+            except Py4JJavaError as error:
+                if "AlreadyExists" in error.java_exception.getClass().getName():
+                    return False
+                raise
+            return True
+
     def start(self, dataset: str) -> int:
-        """Record a RUNNING run for `dataset` under the next run_id and return it."""
+        """Record a RUNNING run for `dataset` under the next free run_id and return it."""
         run_id = self._next("run_id")
+        while not self._claim(run_id):
+            run_id += 1
         self._append({"run_id": run_id, "dataset": dataset, "start_ts": "now", "status": RUNNING})
         return run_id
 

@@ -21,13 +21,17 @@ class MissingColumnsError(ValueError):
     """A trip file lacks one or more of the 25 required columns."""
 
 
-def conform_trips(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Select the 25 trip columns by name, after whole-number `keys`, and cast them to their fixed types."""
+def conform_trips(df: DataFrame, keys: Sequence[str] = (), may_lack: Sequence[str] = ()) -> DataFrame:
+    """Select the 25 trip columns by name, after whole-number `keys`, and cast them to their fixed types.
+
+    A column of `may_lack` that the file doesn't have is NULL. A number that doesn't fit
+    its column's type fails the read.
+    """
     present = {c.lower(): c for c in df.columns}
-    missing = [n for n, _ in RAW_TRIP_FIELDS if n.lower() not in present]
+    missing = [n for n, _ in RAW_TRIP_FIELDS if n.lower() not in present and n not in may_lack]
     if missing:
         raise MissingColumnsError(f"trip source lacks columns: {', '.join(missing)}")
-    trips = [F.col(f"`{present[n.lower()]}`").cast(t).alias(n) for n, t in RAW_TRIP_FIELDS]
+    trips = [(F.col(f"`{present[n.lower()]}`") if n.lower() in present else F.lit(None)).cast(t).alias(n) for n, t in RAW_TRIP_FIELDS]
     return df.select(*[F.col(k).cast("bigint").alias(k) for k in keys], *trips)
 
 
@@ -43,9 +47,9 @@ def nan_as_null(df: DataFrame) -> DataFrame:
     )
 
 
-def read_trips(spark: SparkSession, path: str) -> DataFrame:
+def read_trips(spark: SparkSession, path: str, may_lack: Sequence[str] = ()) -> DataFrame:
     """The 25 trip columns with NaN read as NULL, the form every job works on."""
-    return nan_as_null(read_trips_as_is(spark, path))
+    return nan_as_null(conform_trips(spark.read.parquet(path), may_lack=may_lack))
 
 
 def trip_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -3,13 +3,14 @@
 A warehouse is a folder (local, HDFS or object store) with three layers,
 mirroring the staging, modeled and analytics namespaces of the pipeline:
 
-    staging/fhv_trip_raw     raw trips, append-only, partitioned by run_id
-    staging/trip_rejects     quarantined raw rows, partitioned by run_id
-    staging/etl_run_log      append-only run-log events
-    modeled/fhv_trip_clean   clean trips, replaced whole, laid out by pickup time
-    analytics/dim_*          dimensions, replaced whole
-    analytics/fact_trip      trip fact, replaced whole, partitioned by date_id
-
+    staging/trip_landing     raw trips, append-only, partitioned by run_id and outcome
+    staging/run_events       append-only run-log events
+    modeled/trip_clean       clean trips, laid out by pickup time
+    analytics/dim_*          dimensions
+    analytics/fact_trip      trip fact, partitioned by date_id
+
+A rebuild can write its modeled and analytics tables into a folder of its own,
+`builds/<name>/`, while readers stay with the last one (see `hailyard.plans.releases`).
 Tables are plain Parquet folders; Spark's overwrite mode replaces a table and
 append mode adds files.
 """
@@ -48,17 +49,17 @@ class Warehouse:
     """Paths of the warehouse tables under one root folder."""
 
     root: str
+    build: str = ""
 
     def _p(self, layer: str, name: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{name}"
 
-    @property
-    def staging(self) -> str:
-        return self._p("staging", "fhv_trip_raw")
+    def _built(self, layer: str, name: str) -> str:
+        return self._p(f"builds/{self.build}/{layer}" if self.build else layer, name)
 
     @property
-    def rejects(self) -> str:
-        return self._p("staging", "trip_rejects")
+    def landing(self) -> str:
+        return self._p("staging", "trip_landing")
 
     @property
     def keyed_staging(self) -> str:
@@ -66,7 +67,7 @@ class Warehouse:
 
     @property
     def run_log(self) -> str:
-        return self._p("staging", "etl_run_log")
+        return self._p("staging", "run_events")
 
     @property
     def published_run_log(self) -> str:
@@ -74,27 +75,39 @@ class Warehouse:
 
     @property
     def clean(self) -> str:
-        return self._p("modeled", "fhv_trip_clean")
+        return self._built("modeled", "trip_clean")
 
     @property
     def dim_date(self) -> str:
-        return self._p("analytics", "dim_date")
+        return self._built("analytics", "dim_date")
 
     @property
     def dim_time(self) -> str:
-        return self._p("analytics", "dim_time")
+        return self._built("analytics", "dim_time")
 
     @property
     def dim_zone(self) -> str:
-        return self._p("analytics", "dim_zone")
+        return self._built("analytics", "dim_zone")
 
     @property
     def dim_provider(self) -> str:
-        return self._p("analytics", "dim_provider")
+        return self._built("analytics", "dim_provider")
 
     @property
     def fact(self) -> str:
-        return self._p("analytics", "fact_trip")
+        return self._built("analytics", "fact_trip")
+
+    @property
+    def zone_trips(self) -> str:
+        return self._built("analytics", "zone_trips")
+
+    @property
+    def keyed_star(self) -> str:
+        return self._p("analytics", "keyed_star")
+
+    @property
+    def releases(self) -> str:
+        return self._p("builds", "releases")
 
     def stream_table(self, name: str) -> str:
         return self._p("streams", name)
