@@ -30,6 +30,8 @@ MIN_EVIDENCE = 10
 # Prefixes of these lengths are tried as stems.
 STEM_LETTERS = range(3, 11)
 CONTEXT_WORDS = 8
+# Terms that a task counts before it passes the counts on, at about 150 bytes each.
+COUNTED_TERMS = 200_000
 # Words whose matches a task remembers, at about 45 bytes each.
 REMEMBERED_WORDS = 300_000
 QUOTED_WEIGHT = 0.25
@@ -196,8 +198,16 @@ def _is_reported(words: Words, text: int, index: int) -> bool:
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Toxic and clean documents with each word (ending in $) and each stem of a word."""
+    """Toxic and clean documents with each word (ending in $) and each stem of a word.
+
+    A task passes its counts on in parts, which are added up afterwards.
+    """
     counts = {0: Counter(), 1: Counter()}
+
+    def part() -> pa.RecordBatch:
+        terms = [*(counts[0].keys() | counts[1].keys())]
+        return pa.RecordBatch.from_pydict({"term": pa.array(terms, pa.string()), "clean": [counts[0][t] for t in terms], "toxic": [counts[1][t] for t in terms]})
+
     for batch in batches:
         for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
             words = Words([text], NOT_ALPHABETIC)
@@ -205,10 +215,12 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = {words.word(i).decode("utf-8", "replace").lower() for i in at.tolist()}
             counts[toxic].update({word[:n] for word in found for n in STEM_LETTERS if n < len(word)})
             counts[toxic].update(f"{word}$" for word in found)
-    terms = [*(counts[0].keys() | counts[1].keys())]
-    for at in range(0, len(terms), 50_000):
-        part = terms[at : at + 50_000]
-        yield pa.RecordBatch.from_pydict({"term": part, "clean": [counts[0][t] for t in part], "toxic": [counts[1][t] for t in part]})
+            if len(counts[0]) + len(counts[1]) > COUNTED_TERMS:
+                yield part()
+                counts[0].clear()
+                counts[1].clear()
+    if counts[0] or counts[1]:
+        yield part()
 
 
 def _lexicon(rows: list) -> ToxicityModel:
