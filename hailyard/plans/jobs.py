@@ -22,6 +22,7 @@ from hailyard.operators import clean as clean_ops
 from hailyard.operators import ingest as ingest_ops
 from hailyard.operators.forecast import forecast_zone_demand as zone_forecast
 from hailyard.operators.keyed_trips import merge_delivery, read_keyed_staging
+from hailyard.operators.travel_time import estimate_trip_time as trip_time_estimate
 from hailyard.plans import build as build_ops
 from hailyard.plans import refresh, summary
 from hailyard.plans.derived import SourceStar
@@ -370,6 +371,11 @@ def forecast_zone_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     return zone_forecast(_star(spark, source_dir).clean_wide, FORECAST_START, FORECAST_CUT, FORECAST_END)
 
 
+def estimate_trip_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Travel times of the month's last week, as estimated from the weeks before and as they were."""
+    return trip_time_estimate(_star(spark, source_dir).clean_wide, FORECAST_CUT, FORECAST_END)
+
+
 def trips_in_progress(spark: SparkSession, source_dir: str) -> DataFrame:
     return fleet.trips_in_progress(_star(spark, source_dir).clean_wide)
 
