@@ -7,18 +7,24 @@ keys are a complete, finite universe. Level 0 of a cascade is a Bloom filter of
 listed keys, level 1 one of the universe's other keys that pass level 0, level 2 one
 of the listed keys that pass level 1, and so on until none is left. The first level
 that a key fails tells exactly whether it is listed; urls are judged without a join.
+The more keys a level must keep out for each one that it holds, the more hash functions
+it has. So about half as many pass by mistake as it holds, and no filter outgrows the
+rules, however large the corpus.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailyard.llm.common import written
 
+# The least that a filter has; both grow with the keys that it must keep out.
 BITS_PER_KEY, HASHES = 12, 5
-# Rules in one cascade (1.5 bytes each); more are judged in passes of this many.
-RULES_PER_PASS = 20_000_000
+# Rules in one cascade, of some 2 to 6 bytes each; more are judged in passes of this many.
+RULES_PER_PASS = 1_000_000
 
 
 def host_of(url: Column) -> Column:
@@ -44,8 +50,17 @@ def rule_keys(host: Column, path: Column, labels: int, depth: int) -> Column:
     return F.reverse(F.array_sort(F.transform(F.array_distinct(keys), lambda k: F.struct(F.length(k).alias("length"), k.alias("key")))))["key"]
 
 
-def _places(key: Column, level: int, bits: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(key, F.lit(level), F.lit(n)), F.lit(bits)) for n in range(HASHES)]
+def filter_size(held: int, kept_out: int) -> tuple[int, int]:
+    """Bits and hash functions of a filter that lets about half as many keys pass by mistake as it holds.
+
+    With 1.45 bits a key for each hash function, every function halves the mistakes.
+    """
+    hashes = max(HASHES, math.ceil(math.log2(max(1, kept_out) / held)) + 1)
+    return 64 * -(-held * max(BITS_PER_KEY, math.ceil(1.45 * hashes)) // 64), hashes
+
+
+def _places(key: Column, level: int, bits: int, hashes: int) -> list[Column]:
+    return [F.pmod(F.xxhash64(key, F.lit(level), F.lit(n)), F.lit(bits)) for n in range(hashes)]
 
 
 class Cascade:
@@ -54,31 +69,31 @@ class Cascade:
     def __init__(self, universe: DataFrame, name: str):
         """`universe` has distinct keys (key) and whether each is listed (listed)."""
         self.name = name
-        self.levels: list[tuple[DataFrame, int]] = []
+        self.levels: list[tuple[DataFrame, int, int]] = []
         passing = universe
         while True:
             level = len(self.levels)
-            encoded = passing.where(F.col("listed") == (level % 2 == 0))
-            count = encoded.count()
-            if not count:
+            is_held = F.col("listed") == (level % 2 == 0)
+            held, kept_out = passing.agg(F.count_if(is_held), F.count_if(~is_held)).first()
+            if not held:
                 break
-            bits = 64 * -(-count * BITS_PER_KEY // 64)
-            place = encoded.select(F.explode(F.array(*_places(F.col("key"), level, bits))).alias("place"))
+            bits, hashes = filter_size(held, kept_out)
+            place = passing.where(is_held).select(F.explode(F.array(*_places(F.col("key"), level, bits, hashes))).alias("place"))
             words = place.select(F.floor(F.col("place") / 64).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("place") % 64).cast("int")).alias("mask"))
             empty = universe.sparkSession.range(bits // 64).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("mask"))
             words = words.unionByName(empty).groupBy("word").agg(F.bit_or("mask").alias("mask"))
             filter_table = words.agg(F.array_sort(F.collect_list(F.struct("word", "mask")))["mask"].alias("words"))
-            self.levels.append((written(filter_table, "filter"), bits))
+            self.levels.append((written(filter_table, "filter"), bits, hashes))
             passing = written(self.loaded(passing).where(self._passes(F.col("key"), level)).select("key", "listed"), "passing")
 
     def loaded(self, frame: DataFrame) -> DataFrame:
         """The frame with the cascade's filters as columns, as `lists` needs them."""
-        return frame.withColumns({f"{self.name}_{n}": table.scalar() for n, (table, _) in enumerate(self.levels)})
+        return frame.withColumns({f"{self.name}_{n}": table.scalar() for n, (table, *_) in enumerate(self.levels)})
 
     def _passes(self, key: Column, level: int) -> Column:
-        bits = self.levels[level][1]
+        _, bits, hashes = self.levels[level]
         words, passes = F.col(f"{self.name}_{level}"), F.lit(True)
-        for place in _places(key, level, bits):
+        for place in _places(key, level, bits, hashes):
             passes = passes & (F.getbit(F.get(words, F.floor(place / 64).cast("int")), (place % 64).cast("int")) == 1)
         return passes
 

@@ -47,6 +47,14 @@ def test_cascade_is_exact_over_its_universe(spark):
     assert judged.where(cascade.lists(judged["key"]) != judged["listed"]).count() == 0
 
 
+def test_filters_stay_as_small_as_the_rules(spark):
+    universe = spark.range(200_000).selectExpr("CAST(id AS STRING) AS key", "id < 20 AS listed")
+    cascade = url_filter.Cascade(universe, "few")
+    assert all(bits <= 20 * 24 + 64 for _, bits, _ in cascade.levels)
+    judged = cascade.loaded(universe)
+    assert judged.where(cascade.lists(judged["key"])).count() == 20
+
+
 def test_archives_round_trip(spark):
     long, other = "<p>é</p>" * 30, "<p>x</p>" * 40
     pages = [(5, "http://a/ b\r\nX: y", long), (3, None, long), (4, "u", other), (9, "u", None), (8, "u", ""), (7, "u", "short"), (6, "u", "short"), (None, "u", long), (2, "u", "a\r\n\r\nb")]
@@ -91,3 +99,27 @@ def test_vector_search_is_exact(spark, monkeypatch):
     few = spark.createDataFrame(rows[:3], "vec_id long, vector array<long>")
     assert vector_search.nearest_vectors(few, few, 7).count() == 6
     assert vector_search.nearest_vectors(few.limit(0), few, 7).count() == 0
+
+
+def test_vector_search_of_repeated_rows_and_large_values(spark):
+    rows = [(i, [i % 7 - 3, 40_000 * (i % 5 - 2)]) for i in range(60)] + [(7, [5, 5]), (7, [5, 5]), (90, [1 << 31, 1 << 31]), (91, [-(1 << 62), 3]), (92, [1 << 62, (1 << 53) + 1])]
+    queries = [rows[3], rows[3], *rows[-4:]]
+    schema = "vec_id long, vector array<long>"
+    found = vector_search.nearest_vectors(spark.createDataFrame(rows, schema), spark.createDataFrame(queries, schema), 6)
+    expected = []
+    for q, a in queries:
+        scores = sorted((-max(-(1 << 63), min((1 << 63) - 1, sum(x * y for x, y in zip(a, b)))), i) for i, b in rows if i != q)[:6]
+        expected += [(q, k, i, -s) for k, (s, i) in enumerate(scores, 1)]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_queries_skip_regions_out_of_reach(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_VECTORS", 50)
+    pick = random.Random(5)
+    centres = [[900 if i == c else 0 for i in range(8)] for c in range(8)]
+    rows = [(i, [x + pick.randint(-9, 9) for x in centres[i % 8]]) for i in range(800)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>").selectExpr("vec_id AS number", "*")
+    shards = vector_search._Shards(vectors, 8)
+    asked = vectors.selectExpr("*", "500000L AS least", "-1L AS own")
+    assert shards.first[-1] >= 16
+    assert shards.within_reach(asked).count() <= 800 * shards.first[-1] / 4
