@@ -61,8 +61,8 @@ class SourceStar:
 
     @cached_property
     def fact(self) -> DataFrame:
-        """The trip fact with trip_id and provider_id, in stored types."""
-        return star_ops.fact_trip(self.clean, self.dim_provider)
+        """The trip fact with trip_id and provider_id, in stored types; reading it fails as `sound_trips` does."""
+        return star_ops.fact_trip(clean_ops.narrow_clean(clean_ops.with_row_ids(self.sound_trips)), self.dim_provider)
 
     @cached_property
     def fact_unchecked(self) -> DataFrame:
@@ -72,7 +72,7 @@ class SourceStar:
 
     @cached_property
     def sound_trips(self) -> DataFrame:
-        """Clean trips; reading one without a licence or with an unlisted zone fails, as the fact does.
+        """Clean trips; reading one without a licence or with an unlisted zone fails.
 
         The zone ids are at most 65,536, as their stored type has no more.
         """
@@ -103,11 +103,3 @@ class SourceStar:
         """Fail when a clean trip has no licence: such a trip has no provider."""
         if self.clean_wide.where(F.col("hvfhs_license_num").isNull()).limit(1).count():
             raise star_ops.StarBuildError("a clean trip has a NULL hvfhs_license_num")
-
-    def require_zones(self) -> None:
-        """Fail when a clean trip's pickup or dropoff zone is not in the zone table."""
-        zones = self.dim_zone.select(F.col("location_id").cast("int").alias("z"))
-        for column in ("pu_location_id", "do_location_id"):
-            ids = self.clean_wide.select(F.col(column).alias("z")).distinct()
-            if ids.join(zones, "z", "left_anti").limit(1).count():
-                raise star_ops.StarBuildError(f"a clean trip's {column} has no row in the zone table")

@@ -245,11 +245,8 @@ def dim_provider(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_trip(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The trip fact; fails on a NULL licence or a zone id missing from the zone table."""
-    star = _star(spark, source_dir)
-    star.require_licences()
-    star.require_zones()
-    return star.fact
+    """The trip fact; reading it fails on a NULL licence or a zone id missing from the zone table."""
+    return _star(spark, source_dir).fact
 
 
 def trips_between(spark: SparkSession, source_dir: str) -> DataFrame:

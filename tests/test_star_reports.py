@@ -194,3 +194,19 @@ def test_reports_aggregate_before_joining(spark):
     plan = plan_of(reports.location_hotspots(s["fact"], s["dim_zone"]))
     assert "partial_count" in plan
     assert "EvalPython" not in plan and "InPandas" not in plan
+
+
+def test_approximate_median_keeps_its_rank_error(spark):
+    # Waits of 0 to 99.99 minutes in no order, with many ties in hour 1, and rows that don't count.
+    fact = spark.range(30_000).selectExpr(
+        "CAST(id % 3 AS SMALLINT) AS time_id",
+        "CAST(IF(id % 3 = 1, id * 7919 % 10, id * 7919 % 10000 / 100) AS DECIMAL(10,2)) AS wait_time_minutes",
+    )
+    others = spark.sql("SELECT CAST(0 AS SMALLINT) AS time_id, EXPLODE(ARRAY(CAST(-5 AS DECIMAL(10,2)), NULL)) AS wait_time_minutes")
+    found = {r.hour: r for r in reports.approx_median_wait_by_hour(fact.unionByName(others), star_ops.dim_time(spark), accuracy=100).collect()}
+    assert sorted(found) == [0, 1, 2]
+    for hour, row in found.items():
+        waits = [r.wait_time_minutes for r in fact.where(f"time_id = {hour}").collect()]
+        below, upto = (sum(keep(w) for w in waits) for keep in (lambda w: w < row[2], lambda w: w <= row[2]))
+        assert row.total_trips == len(waits) == 10_000
+        assert below <= 5_000 + 100 and upto >= 5_000 - 100
