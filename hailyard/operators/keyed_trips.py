@@ -14,6 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hailyard.operators.ingest import IngestResult, passes_ingest
 from hailyard.schemas import RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA
@@ -49,7 +50,8 @@ def read_keyed_staging(spark: SparkSession, wh: Warehouse, version: int | None =
     """trip_ref and the 25 trip columns of a version, by default the current one; no rows before the first delivery."""
     version = version or current_version(spark, wh)
     if version is None:
-        return spark.createDataFrame([], RAW_TRIP_SCHEMA).select(F.lit(0).cast("bigint").alias("trip_ref"), "*")
+        # A column of its own, not a constant: joins on trip_ref must stay joins by key.
+        return spark.createDataFrame([], T.StructType([T.StructField("trip_ref", T.LongType()), *RAW_TRIP_SCHEMA.fields]))
     return spark.read.parquet(wh.keyed_staging).where(F.col("run_id") == version).select("trip_ref", *RAW_TRIP_COLUMNS)
 
 

@@ -7,8 +7,8 @@ import os
 import pytest
 from pyspark.sql import types as T
 
-from conftest import trip
-from hailyard.operators.keyed_trips import merge_delivery, read_keyed_staging
+from conftest import plan_of, trip
+from hailyard.operators.keyed_trips import merge_delivery, merged_trips, read_keyed_staging
 from hailyard.schemas import RAW_TRIP_SCHEMA
 from hailyard.sources.runlog import RunLog
 from hailyard.sources.warehouse import Warehouse
@@ -49,3 +49,11 @@ def test_failed_merge_keeps_the_current_version(spark, scratch):
         merge_delivery(spark, bad, wh)
     assert read_keyed_staging(spark, wh).count() == 1
     assert {r.run_id: r.status for r in RunLog(spark, wh.run_log).current().collect()} == {1: "SUCCESS", 2: "FAILED"}
+
+
+def test_first_delivery_is_joined_by_key(spark, scratch):
+    delivery = spark.createDataFrame([(1, *trip())], T.StructType([T.StructField("trip_ref", T.LongType()), *RAW_TRIP_SCHEMA.fields]))
+    staged = read_keyed_staging(spark, Warehouse(os.path.join(scratch, "wh")))
+    merged = merged_trips(staged, delivery)
+    assert "NestedLoop" not in plan_of(merged)  # it would send the whole delivery through the driver
+    assert [r.trip_ref for r in merged.collect()] == [1]
