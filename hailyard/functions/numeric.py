@@ -9,9 +9,11 @@ over exact decimals and rounded once at the end.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +21,26 @@ from pyspark.sql import types as T
 DOUBLE_DIGITS = 15
 
 
+# The longest method, in bytes, that Java's HotSpot compiles; longer ones stay interpreted.
+LONGEST_COMPILED = "8000"
+
+
+@contextmanager
+def compiled_in_parts(spark: SparkSession) -> Iterator[None]:
+    """Have Spark split the code of stages that round many columns, for the jobs that run inside.
+
+    Spark writes a stage as one Java method, which the rounding of a whole trip makes too
+    long to be compiled. Results are the same either way. The setting is put back at the end.
+    """
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+    spark.conf.set(name, LONGEST_COMPILED)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def nan_to_null(c: Column) -> Column:
     """NaN becomes NULL; every other value, NULL included, is kept."""
     return F.nanvl(c, F.lit(None).cast("double"))

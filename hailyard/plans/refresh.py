@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailyard.functions.calendar import date_key
+from hailyard.functions.numeric import compiled_in_parts
 from hailyard.operators import clean as clean_ops
 from hailyard.operators import star as star_ops
 from hailyard.operators.keyed_trips import current_version, read_keyed_staging
@@ -60,6 +61,11 @@ def refresh_star(spark: SparkSession, wh: Warehouse) -> list[int]:
     provider_id, all dates are written. An unchanged staging changes nothing. The zone
     dimension must have been loaded.
     """
+    with compiled_in_parts(spark):
+        return _refresh(spark, wh)
+
+
+def _refresh(spark: SparkSession, wh: Warehouse) -> list[int]:
     version, current = current_version(spark, wh), _newest(spark, wh)
     built_from = None if current is None else current.first().version
     if version is None or version == built_from:
