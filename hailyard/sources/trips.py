@@ -52,13 +52,14 @@ def read_trips(spark: SparkSession, path: str, may_lack: Sequence[str] = ()) ->
     return nan_as_null(conform_trips(spark.read.parquet(path), may_lack=may_lack))
 
 
-def trip_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def trip_stream(spark: SparkSession, path: str, batch_bytes: int | None = None) -> DataFrame:
     """A stream of trip files under `path` (a folder or glob), with the fixed schema.
 
     Streaming file sources never infer a schema: files are read with the
-    25-column schema and NaN becomes NULL as in the batch reader.
+    25-column schema and NaN becomes NULL as in the batch reader. A micro-batch takes
+    files of up to `batch_bytes` together, and one file at least.
     """
     reader = spark.readStream.schema(RAW_TRIP_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return nan_as_null(reader.parquet(path))

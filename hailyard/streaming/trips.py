@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from hailyard.functions.numeric import compiled_in_parts
 from hailyard.operators.clean import clean_rows
 from hailyard.operators.ingest import LOADED, ingest_filter, reject_reason
 from hailyard.schemas import RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA
@@ -30,6 +31,11 @@ from hailyard.sources.trips import trip_stream
 from hailyard.sources.warehouse import Warehouse, table_exists
 
 
+# Files taken into one micro-batch, by their size together. A batch costs some seconds
+# whatever it holds, so their number follows the data and not the number of files.
+BATCH_BYTES = 8 * 2**30
+
+
 @dataclass(frozen=True)
 class StreamPaths:
     landing: str
@@ -54,15 +60,16 @@ def _overwrite_batch(df: DataFrame, path: str, partition_by: list[str]) -> None:
     )
 
 
-def _run(stream_writer, checkpoint: str) -> None:
-    query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def _run(spark: SparkSession, stream_writer, checkpoint: str) -> None:
+    with compiled_in_parts(spark):
+        query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
 def stream_ingest(
-    spark: SparkSession, source: str, wh: Warehouse, name: str = "trip_ingest", max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, wh: Warehouse, name: str = "trip_ingest", batch_bytes: int = BATCH_BYTES
 ) -> StreamPaths:
     """Ingest every trip file available under `source` (a folder or glob), exactly once.
 
@@ -88,8 +95,8 @@ def stream_ingest(
         )
         _overwrite_batch(counts.coalesce(1), paths.batch_counts, ["batch_id"])
 
-    stream = trip_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(land), paths.checkpoint)
+    stream = trip_stream(spark, source, batch_bytes=batch_bytes)
+    _run(spark, stream.writeStream.foreachBatch(land), paths.checkpoint)
     return paths
 
 
@@ -105,8 +112,8 @@ def streamed_batch_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return spark.read.parquet(paths.batch_counts).select("batch_id", "rows_read", "rows_loaded", "rejected_rows")
 
 
-def _clean_stream(spark: SparkSession, source: str, max_files_per_trigger: int) -> DataFrame:
-    trips = trip_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+def _clean_stream(spark: SparkSession, source: str, batch_bytes: int) -> DataFrame:
+    trips = trip_stream(spark, source, batch_bytes=batch_bytes)
     return clean_rows(ingest_filter(trips)).withColumn("full_date", F.to_date("pickup_datetime"))
 
 
@@ -114,14 +121,14 @@ def _publish_complete(spark: SparkSession, aggregated: DataFrame, result: str, c
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.repartition(1).write.mode("overwrite").parquet(result)
 
-    _run(aggregated.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    _run(spark, aggregated.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
 
 def stream_daily_demand(
-    spark: SparkSession, source: str, wh: Warehouse, name: str = "daily_demand", max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, wh: Warehouse, name: str = "daily_demand", batch_bytes: int = BATCH_BYTES
 ) -> str:
     """Keep clean-trip counts per pickup date up to date; return the result table path."""
-    counts = _clean_stream(spark, source, max_files_per_trigger).groupBy("full_date").agg(
+    counts = _clean_stream(spark, source, batch_bytes).groupBy("full_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("total_trips")
     )
     result = wh.stream_table(name)
@@ -130,11 +137,11 @@ def stream_daily_demand(
 
 
 def stream_daily_revenue(
-    spark: SparkSession, source: str, wh: Warehouse, name: str = "daily_revenue", max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, wh: Warehouse, name: str = "daily_revenue", batch_bytes: int = BATCH_BYTES
 ) -> str:
     """Keep clean-trip revenue totals per pickup date up to date; return the result table path."""
     money = "decimal(10,2)"
-    totals = _clean_stream(spark, source, max_files_per_trigger).groupBy("full_date").agg(
+    totals = _clean_stream(spark, source, batch_bytes).groupBy("full_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("total_trips"),
         F.sum(F.col("base_passenger_fare").cast(money)).cast("decimal(20,2)").alias("total_base_fare"),
         F.sum(F.col("tips").cast(money)).cast("decimal(20,2)").alias("total_tips"),

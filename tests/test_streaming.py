@@ -7,7 +7,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from conftest import data_dir, trip, trips
 from hailyard.operators.clean import clean_rows
 from hailyard.operators.ingest import ingest_filter
 from hailyard.sources.trips import read_trips
@@ -43,3 +43,10 @@ def test_stream_ingest_resumes_after_restart(spark, scratch):
     clean = clean_rows(staged[0]).unionByName(clean_rows(staged[1]))
     want = {r.d: r.n for r in clean.groupBy(F.to_date("pickup_datetime").alias("d")).agg(F.count("*").alias("n")).collect()}
     assert per_day == want
+
+
+def test_files_share_a_batch(spark, scratch):
+    landing, wh = os.path.join(scratch, "arriving"), Warehouse(os.path.join(scratch, "wh"))
+    trips(spark, [trip()] * 6, partitions=3).write.parquet(landing)
+    paths = streams.stream_ingest(spark, landing, wh)
+    assert [r.rows_read for r in streams.streamed_batch_counts(spark, paths).collect()] == [6]
