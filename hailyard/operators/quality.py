@@ -201,11 +201,16 @@ def repeated_trip_rows(raw: DataFrame) -> DataFrame:
     """Distinct raw rows that occur at least twice, with their number of occurrences.
 
     All 25 columns form the group key; NULL matches NULL and NaN matches NaN.
-    Copies collapse in each task's partial aggregate before the shuffle, so
-    a hot group of identical rows costs one row per task.
+    Rows are first counted by a 64-bit hash, so that tasks hold numbers instead of
+    whole rows. Only rows whose hash occurs again are then compared in full.
     """
+    # Adding 0.0 turns -0.0, which equals 0.0, into it.
+    values = [F.col(c) + F.lit(0.0) if c in RAW_DOUBLE_COLUMNS else F.col(c) for c in RAW_TRIP_COLUMNS]
+    hashed = raw.withColumn("row_hash", F.xxhash64(*values))
+    again = hashed.groupBy("row_hash").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1).select("row_hash")
     return (
-        raw.groupBy(*RAW_TRIP_COLUMNS)
+        hashed.join(again, "row_hash", "left_semi")
+        .groupBy(*RAW_TRIP_COLUMNS)
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") > 1)
         .select(*RAW_TRIP_COLUMNS, F.col("occurrences").cast(T.LongType()))

@@ -5,9 +5,13 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+import pytest
+
 from conftest import BASE_TRIP, plan_of, trip, trips
+from hailyard.functions.numeric import compiled_in_parts
 from hailyard.operators.clean import clean_trips, rejection_counts
 from hailyard.operators.ingest import ingest_filter, ingest_rejects
+from hailyard.operators.quality import repeated_trip_rows
 from hailyard.sources.trips import conform_trips, nan_as_null
 
 D = Decimal
@@ -155,3 +159,19 @@ def test_request_with_fraction_of_a_second(spark):
     rows = [trip(request_datetime=datetime(2026, 1, 5, 8, 5, 29, 700000))]
     [row] = cleaned(spark, rows)
     assert row.wait_time_minutes == D("0.01")
+
+
+def test_long_stages_are_compiled_in_parts(spark):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+    with pytest.raises(KeyError), compiled_in_parts(spark):
+        inside = spark.conf.get(name)
+        raise KeyError
+    assert inside == "8000" and spark.conf.get(name) == before != inside
+
+
+def test_repeated_rows_are_found_by_their_hash(spark):
+    rows = [trip(tips=float("nan"), tolls=0.0), trip(tips=float("nan"), tolls=-0.0), trip(tips=None), trip(tips=None), trip(tips=1.0)]
+    found = repeated_trip_rows(trips(spark, rows))
+    assert sorted((str(r.tips), r.occurrences) for r in found.collect()) == [("None", 2), ("nan", 2)]
+    assert "LeftSemi" in plan_of(found)  # whole rows are compared only where a hash occurs again
