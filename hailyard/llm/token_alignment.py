@@ -17,14 +17,14 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.llm.common import LARGE_GROUP_BYTES, WordMemory, Words, groups_of, map_texts, utf8, written
+from hailyard.llm.common import LARGE_GROUP_BYTES, WordMemory, Words, groups_of, map_texts, ragged, utf8, written
 
 # Words whose alignment a Python worker remembers, at about 120 bytes each.
 REMEMBERED_WORDS = 400_000
@@ -63,20 +63,43 @@ class SpacedWords(Words):
         cuts = at[(last > 0x20) & plain & (following > 0x20) & ~wide[following]]
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         begins = np.cumsum(sizes + 1) - sizes - 1
-        starts = np.union1d(begins[sizes > 0], cuts)
-        ends = np.union1d((begins + sizes)[sizes > 0], cuts)
-        self._measure(texts, raw, starts, np.setdiff1d(ends, begins[sizes > 0]))
+        filled = sizes > 0
+        edges = np.zeros(len(raw), bool)
+        edges[cuts] = edges[begins[filled]] = True
+        starts = np.flatnonzero(edges)
+        edges[begins[filled]] = False
+        edges[(begins + sizes)[filled]] = True
+        self._measure(texts, raw, starts, np.flatnonzero(edges))
 
 
-def common_groups(a_ends: list[int], b_ends: list[int]) -> Iterator[tuple[int, slice, slice]]:
-    """The groups between ends that both token lists have: the end, in bytes, and both slices of tokens."""
-    a_index = {end: i for i, end in enumerate(a_ends, 1)}
-    b_index = {end: i for i, end in enumerate(b_ends, 1)}
-    a_from = b_from = 0
-    for end in sorted(a_index.keys() & b_index.keys()):
-        a_to, b_to = a_index[end], b_index[end]
-        yield end, slice(a_from, a_to), slice(b_from, b_to)
-        a_from, b_from = a_to, b_to
+class ByteStrings:
+    """Byte strings by number, of which many are joined at once."""
+
+    def __init__(self, strings: list[bytes]):
+        self.data, self.sizes = np.frombuffer(b"".join(strings), np.uint8), _sizes(strings)
+        self.begins = np.cumsum(self.sizes) - self.sizes
+
+    def joined(self, numbers: np.ndarray) -> np.ndarray:
+        return self.data[ragged(self.begins[numbers], self.sizes[numbers])]
+
+    def give_back(self, numbers: np.ndarray, counts: np.ndarray, words: list[bytes]) -> np.ndarray:
+        """For each word, whether its strings, so many of `numbers` as `counts` says, are the word when joined."""
+        sizes, ends = _sizes(words), np.append(0, np.cumsum(self.sizes[numbers]))
+        same = np.diff(ends[np.cumsum(counts)], prepend=0) == sizes
+        expected = np.frombuffer(b"".join(words), np.uint8)[np.repeat(same, sizes)]
+        different = np.flatnonzero(self.joined(numbers[np.repeat(same, counts)]) != expected)
+        same[np.flatnonzero(same)[np.searchsorted(np.cumsum(sizes[same]), different, side="right")]] = False
+        return same
+
+
+def _sizes(items: list) -> np.ndarray:
+    return np.fromiter(map(len, items), np.int64, len(items))
+
+
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all lists in one array, and how many each list has."""
+    sizes = _sizes(lists)
+    return np.fromiter(chain.from_iterable(lists), np.int32, int(sizes.sum())), sizes
 
 
 class Aligner:
@@ -94,6 +117,9 @@ class Aligner:
         self.b_bytes = [self._piece(number) for number in range(self.pieces.vocab_size())]
         if any(b" " in piece.lstrip(b" ") for piece in self.b_bytes) or not all([*self.a_bytes.values(), *self.b_bytes]):
             raise ValueError("tokens must not be empty, and a piece must not go on after a space")
+        n_a = max(self.a_bytes) + 1
+        self.a_strings, self.b_strings = ByteStrings([self.a_bytes.get(i, b"") for i in range(n_a)]), ByteStrings(self.b_bytes)
+        self.names = ByteStrings([b"%d," % i for i in range(max(n_a, len(self.b_bytes)))])
         self.memory = WordMemory(self._aligned, REMEMBERED_WORDS)
 
     def _piece(self, number: int) -> bytes:
@@ -103,33 +129,38 @@ class Aligner:
     def _aligned(self, words: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Of each word: token counts (-1 if the tokens' bytes differ from it), linked ids, and its groups as text."""
         texts = [word.decode("utf-8", "replace") for word in words]
-        a_lists = [e.ids for e in self.byte_level.encode_batch_fast(texts, add_special_tokens=False)]
-        b_lists = self.pieces.encode([text[1:] for text in texts], num_threads=1)
-        a_sizes, b_sizes = np.fromiter(map(len, a_lists), np.int64, len(words)), np.fromiter(map(len, b_lists), np.int64, len(words))
-        whole = np.ones(len(words), bool)
-        for k, (word, a, b) in enumerate(zip(words, a_lists, b_lists, strict=True)):
-            if not b"".join([self.a_bytes[i] for i in a]) == word == b"".join([self.b_bytes[i] for i in b]):
-                whole[k], a_lists[k], b_lists[k] = False, [], []
-        a, b = [*chain.from_iterable(a_lists)], [*chain.from_iterable(b_lists)]
-        a_names, b_names = [*map(str, a)], [*map(str, b)]
-        a_links, b_links, ends, groups = [], [], [], []
-        for end, of_a, of_b in common_groups(accumulate(len(self.a_bytes[i]) for i in a), accumulate(len(self.b_bytes[i]) for i in b)):
-            ends.append(end)
-            a_links.append(a[of_a.stop - 1])
-            b_links.append(b[of_b.stop - 1])
-            groups.append(f"{','.join(a_names[of_a])}|{','.join(b_names[of_b])};")
+        a, n_a = _flat([e.ids for e in self.byte_level.encode_batch_fast(texts, add_special_tokens=False)])
+        b, n_b = _flat(self.pieces.encode([text[1:] for text in texts], num_threads=1))
+        whole = self.a_strings.give_back(a, n_a, words) & self.b_strings.give_back(b, n_b, words)
+        a, b = a[np.repeat(whole, n_a)], b[np.repeat(whole, n_b)]
+        # Both lists now end at the same byte, so each end of an `a` has a place among those of b.
+        a_ends, b_ends = np.cumsum(self.a_strings.sizes[a]), np.cumsum(self.b_strings.sizes[b])
+        places = np.searchsorted(b_ends, a_ends)
+        a_last = np.flatnonzero(b_ends[places] == a_ends)
+        b_last = places[a_last]
+        groups, group_ends = self._groups(a, b, a_last, b_last)
         # All words end where tokens of both end, so the groups of one word follow each other.
-        word_ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) * whole)
-        upto = np.searchsorted(np.array(ends, np.int64), word_ends, side="right")
-        text_ends = np.cumsum([0, *map(len, groups)])[upto]
-        counts, n_links = np.where(whole, [a_sizes, b_sizes], -1).T.ravel(), np.diff(upto, prepend=0)
+        upto = np.searchsorted(a_ends[a_last], np.cumsum(_sizes(words) * whole), side="right")
+        counts, n_links = np.where(whole, [n_a, n_b], -1).T.ravel(), np.diff(upto, prepend=0)
         return [
             (counts, np.full(len(words), 2)),
-            (np.array(a_links, np.int32), n_links),
-            (np.array(b_links, np.int32), n_links),
-            (np.frombuffer("".join(groups).encode(), np.uint8), np.diff(text_ends, prepend=0)),
+            (a[a_last], n_links),
+            (b[b_last], n_links),
+            (groups, np.diff(np.append(0, group_ends)[upto], prepend=0)),
         ]
 
+    def _groups(self, a: np.ndarray, b: np.ndarray, a_last: np.ndarray, b_last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The groups as text, like `a1,a2|b1;`, and where each ends; given the last token of each group in both lists."""
+        of_a, of_b = np.diff(a_last, prepend=-1), np.diff(b_last, prepend=-1)
+        a_places = np.arange(len(a)) + np.repeat(b_last + 1 - of_b, of_a)
+        b_places = np.arange(len(b)) + np.repeat(a_last + 1, of_b)
+        tokens = np.zeros(len(a) + len(b), np.int32)
+        tokens[a_places], tokens[b_places] = a, b
+        text, ends = self.names.joined(tokens), np.cumsum(self.names.sizes[tokens])
+        group_ends = ends[b_places[b_last]]
+        text[ends[a_places[a_last]] - 1], text[group_ends - 1] = ord("|"), ord(";")
+        return text, group_ends
+
     def documents(self, texts: list[bytes]) -> Iterator[tuple[int, int, str, np.ndarray, np.ndarray]]:
         """Per text: both token counts, the hash of its groups and the linked ids; nothing if the bytes differ."""
         for start, end in groups_of(texts, LARGE_GROUP_BYTES):

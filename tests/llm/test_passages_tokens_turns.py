@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from hailyard.llm import conversation_repair, repeated_passages, token_alignment
@@ -92,6 +93,15 @@ def test_aligns_both_tokenizers(spark, monkeypatch, block):
     assert token_alignment.aligned_documents(docs.limit(0), *files).count() == 0
 
 
+def test_compares_the_bytes_of_many_words_at_once():
+    strings = token_alignment.ByteStrings([b"a", b"bc", b"", b" d"])
+    words = [b"abc", b"", b"abd", b"a d", b"bc", b"bca", b"a"]
+    numbers = [[0, 1], [], [0, 1], [0, 3], [1, 0], [1, 0], []]  # of other bytes, and longer and shorter than their words
+    flat, counts = np.array([n for own in numbers for n in own]), np.array([len(own) for own in numbers])
+    assert strings.give_back(flat, counts, words).tolist() == [True, True, False, True, False, True, False]
+    assert strings.joined(flat).tobytes() == b"abcabca dbcabca"
+
+
 def cheapest_repair(turns: list[tuple[str, str, str | None]]) -> tuple[int, str, tuple[str, ...]]:
     """All edits by rising cost and then by name; the first that leads to a sound conversation is the answer."""
     heap = [(0, "", 0, "", ())]
