@@ -16,7 +16,8 @@ from hailyard.sources.warehouse import shared_folder
 
 # Texts are hashed in groups of about this many bytes; working arrays take some 50 times as much.
 GROUP_BYTES = 1 << 18
-# The same where each group's new words are added to a large memory, which small groups would do too often.
+# The same for work that is costly to begin for each group, such as adding its new words to a large memory,
+# and whose working arrays are small.
 LARGE_GROUP_BYTES = 1 << 20
 
 # Whole texts go to Python workers in batches of about this many bytes; a longer text is a batch of its own.
@@ -169,8 +170,9 @@ class Words:
 
 def ragged(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The indexes begins[i], begins[i] + 1, ... of each run of sizes[i], one run after the other."""
-    ends = np.cumsum(sizes)
-    return np.repeat(begins - ends + sizes, sizes) + np.arange(int(sizes.sum()))
+    indexes = np.repeat(begins - np.cumsum(sizes) + sizes, sizes)
+    indexes += np.arange(len(indexes))
+    return indexes
 
 
 class WordMemory:
@@ -183,8 +185,9 @@ class WordMemory:
 
     def __init__(self, compute: Callable[[list[bytes]], list[tuple[np.ndarray, np.ndarray]]], limit: int):
         self.compute, self.limit = compute, limit
-        self.hashes, self.used = np.zeros(0, np.uint64), np.zeros(0, bool)  # by rising hash
-        self.columns = [(values, sizes, sizes) for values, sizes in compute([])]  # values, begins and sizes
+        self.hashes, self.rows = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # by rising hash; rows are in order of arrival
+        self.used = np.zeros(0, bool)
+        self.columns = [(values, np.zeros(1, np.int64)) for values, _ in compute([])]  # values, and the bounds of each row's
 
     def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each hash is, or would be, among the remembered ones; and whether it is there."""
@@ -194,20 +197,21 @@ class WordMemory:
         return places, known
 
     def _forget(self) -> None:
-        keep = np.flatnonzero(self.used)
-        keep = keep if len(keep) <= self.limit // 2 else keep[:0]
-        self.hashes, self.used = self.hashes[keep], np.zeros(len(keep), bool)
-        for k, (values, begins, sizes) in enumerate(self.columns):
-            sizes = sizes[keep]
-            self.columns[k] = values[ragged(begins[keep], sizes)], np.cumsum(sizes) - sizes, sizes
+        keep = self.used if self.used.sum() <= self.limit // 2 else np.zeros(len(self.used), bool)
+        kept = keep[self.rows]
+        self.hashes, self.rows = self.hashes[kept], (np.cumsum(keep) - 1)[self.rows[kept]]
+        self.used = np.zeros(len(self.rows), bool)
+        for k, (values, bounds) in enumerate(self.columns):
+            sizes = np.diff(bounds)
+            self.columns[k] = values[np.repeat(keep, sizes)], np.append(0, np.cumsum(sizes[keep]))
 
     def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
         places = np.searchsorted(self.hashes, hashes)
         for k, (new, count) in enumerate(self.compute(words)):
-            values, begins, sizes = self.columns[k]
-            begins = np.insert(begins, places, len(values) + np.cumsum(count) - count)
-            self.columns[k] = np.append(values, new), begins, np.insert(sizes, places, count)
-        self.hashes, self.used = np.insert(self.hashes, places, hashes), np.insert(self.used, places, False)
+            values, bounds = self.columns[k]
+            self.columns[k] = np.append(values, new), np.append(bounds, bounds[-1] + np.cumsum(count))
+        self.rows = np.insert(self.rows, places, len(self.rows) + np.arange(len(hashes)))
+        self.hashes, self.used = np.insert(self.hashes, places, hashes), np.append(self.used, np.zeros(len(hashes), bool))
 
     def look_up(self, words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each column, the values of all words in their order, and where those of each text begin and end."""
@@ -215,12 +219,13 @@ class WordMemory:
         if len(self.hashes) > self.limit:
             self._forget()
         places, known = self._places(hashes)
-        self.used[places[known]] = True
+        self.used[self.rows[places[known]]] = True
         if not known.all():
             self._learn(hashes[~known], [words.word(i) for i in at[~known].tolist()])
             places, _ = self._places(hashes)
-        found, places = [], places[inverse]
-        for values, begins, sizes in self.columns:
-            counts = sizes[places]
-            found.append((values[ragged(begins[places], counts)], np.concatenate([[0], np.cumsum(counts)])[words.first]))
+        found, rows = [], self.rows[places][inverse]
+        for values, bounds in self.columns:
+            begins = bounds[rows]
+            counts = bounds[rows + 1] - begins
+            found.append((values[ragged(begins, counts)], np.concatenate([[0], np.cumsum(counts)])[words.first]))
         return found

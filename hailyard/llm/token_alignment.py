@@ -15,7 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -24,10 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.llm.common import LARGE_GROUP_BYTES, WordMemory, Words, groups_of, map_texts, ragged, utf8, written
+from hailyard.llm.common import WordMemory, Words, groups_of, map_texts, ragged, utf8, written
 
-# Words whose alignment a Python worker remembers, at about 120 bytes each.
+# Words whose alignment a Python worker remembers, at about 130 bytes each.
 REMEMBERED_WORDS = 400_000
+# New words are tokenised so many at a time: a tokenizer's own record of a word is much larger than its ids.
+ENCODED_WORDS = 4096
 # Pairs whose counts are sent to the executors at a time, at 17 bytes each.
 BLOCK_PAIRS = 2_000_000
 # First bytes of the characters that are white space outside ASCII.
@@ -96,10 +98,14 @@ def _sizes(items: list) -> np.ndarray:
     return np.fromiter(map(len, items), np.int64, len(items))
 
 
-def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of all lists in one array, and how many each list has."""
-    sizes = _sizes(lists)
-    return np.fromiter(chain.from_iterable(lists), np.int32, int(sizes.sum())), sizes
+def _ids(encode: Callable[[list[str]], list[list[int]]], texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in one array, and how many each text has."""
+    ids, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for start in range(0, len(texts), ENCODED_WORDS):
+        lists = encode(texts[start : start + ENCODED_WORDS])
+        sizes.append(_sizes(lists))
+        ids.append(np.fromiter(chain.from_iterable(lists), np.int32, int(sizes[-1].sum())))
+    return np.concatenate(ids), np.concatenate(sizes)
 
 
 class Aligner:
@@ -129,8 +135,8 @@ class Aligner:
     def _aligned(self, words: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Of each word: token counts (-1 if the tokens' bytes differ from it), linked ids, and its groups as text."""
         texts = [word.decode("utf-8", "replace") for word in words]
-        a, n_a = _flat([e.ids for e in self.byte_level.encode_batch_fast(texts, add_special_tokens=False)])
-        b, n_b = _flat(self.pieces.encode([text[1:] for text in texts], num_threads=1))
+        a, n_a = _ids(lambda some: [e.ids for e in self.byte_level.encode_batch_fast(some, add_special_tokens=False)], texts)
+        b, n_b = _ids(lambda some: self.pieces.encode([text[1:] for text in some], num_threads=1), texts)
         whole = self.a_strings.give_back(a, n_a, words) & self.b_strings.give_back(b, n_b, words)
         a, b = a[np.repeat(whole, n_a)], b[np.repeat(whole, n_b)]
         # Both lists now end at the same byte, so each end of an `a` has a place among those of b.
@@ -163,7 +169,7 @@ class Aligner:
 
     def documents(self, texts: list[bytes]) -> Iterator[tuple[int, int, str, np.ndarray, np.ndarray]]:
         """Per text: both token counts, the hash of its groups and the linked ids; nothing if the bytes differ."""
-        for start, end in groups_of(texts, LARGE_GROUP_BYTES):
+        for start, end in groups_of(texts):
             spaced = [b" " + text if text else b"" for text in texts[start:end]]
             (counts, c), (a, i), (b, _), (groups, g) = self.memory.look_up(SpacedWords(spaced))
             for k in range(end - start):

@@ -7,12 +7,14 @@ import heapq
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from hailyard.llm import conversation_repair, repeated_passages, token_alignment
+from hailyard.llm.common import WordMemory, Words
 
 DOCS = "doc_id long, text string, ids string, repeats int"
 
@@ -93,6 +95,37 @@ def test_aligns_both_tokenizers(spark, monkeypatch, block):
     assert token_alignment.aligned_documents(docs.limit(0), *files).count() == 0
 
 
+def test_aligns_many_texts_in_little_memory():
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    with open(files[0], encoding="utf-8") as definition, open(files[1], "rb") as model:
+        aligner = token_alignment.Aligner(definition.read(), model.read())
+    texts = [" ".join(prose(seed, 2000)).encode() for seed in range(200)]  # 2 MB, nearly all words new
+    tracemalloc.start()
+    try:
+        assert sum(n_a > 0 for n_a, *_ in aligner.documents(texts)) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 80e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_remembers_words_while_it_forgets_others():
+    asked = []
+
+    def spelled(words: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+        asked.extend(words)
+        sizes = np.array([len(word) for word in words], np.int64)
+        return [(np.frombuffer(b"".join(words), np.uint8), sizes), (sizes, np.ones(len(words), np.int64))]
+
+    memory = WordMemory(spelled, limit=40)
+    for seed in range(30):
+        words = ["often", "again", *prose(seed, 15), "often"]
+        (letters, ends), (sizes, _) = memory.look_up(Words([" ".join(words).encode(), b"", b"again"], b" \n"))
+        assert letters.tobytes().decode() == "".join([*words, "again"])
+        assert sizes.tolist() == [len(word) for word in [*words, "again"]]
+        assert ends.tolist() == [0, len("".join(words)), len("".join(words)), len(letters)]
+    assert asked.count(b"often") == 1 and len(memory.hashes) < 60
+
+
 def test_compares_the_bytes_of_many_words_at_once():
     strings = token_alignment.ByteStrings([b"a", b"bc", b"", b" d"])
     words = [b"abc", b"", b"abd", b"a d", b"bc", b"bca", b"a"]
